@@ -52,3 +52,25 @@ def prior_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def store_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "rec_store_log")
+
+
+def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Table ``name`` as a file stream with its fixed schema.
+
+    The path is given as a glob matching exactly the table, because a file
+    stream otherwise insists on a folder; so a table kept as one file and a
+    table kept as a folder of part files (an inbox that grows) both work.
+    """
+    reader = spark.readStream.schema(schemas.TABLES[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = table_path(base_dir, name)
+    return reader.parquet(path[:-1] + "[" + path[-1] + "]")
+
+
+def folder_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """An inbox folder of Parquet files holding rows of table ``name``, as a stream."""
+    reader = spark.readStream.schema(schemas.TABLES[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
