@@ -78,7 +78,13 @@ def _hits(profile: DataFrame, catalog: DataFrame, keys: list[str], eligible: str
     """
     slots = _checked_broadcast(catalog_slots(catalog), catalog)
     flag = F.col(eligible) if eligible else F.lit(True)
-    rows = profile.select(*keys, "attribute", "affinity", flag.alias("_eligible"))
+    # A profile holds at most one row per attribute, so co-locating each
+    # profile's rows is cheap and skew-free; after that the join with the
+    # broadcast catalog and both aggregations below run without a shuffle.
+    # The explicit count keeps AQE from folding this small exchange into a
+    # handful of tasks that would then do all the scoring.
+    parts = int(profile.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = profile.select(*keys, "attribute", "affinity", flag.alias("_eligible")).repartition(parts, keys[0])
     matched = rows.join(slots, "attribute", "left")
     per_movie = matched.groupBy(*keys, "pos").agg(F.sum("affinity").alias("score"), F.bool_or("_eligible").alias("_eligible"))
     entry = F.struct(order_key(F.col("score"), scale).alias("key"), F.col("pos"), F.col("score"))

@@ -29,11 +29,16 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "reelrank", shuffle_partitions: int = 8,
-                  extra: dict | None = None) -> SparkSession:
-    """A session with the recommended settings (for scripts and tests)."""
+                  extra: dict | None = None, driver_memory: str = "8g") -> SparkSession:
+    """A session with the recommended settings (for scripts and tests).
+
+    In local mode the driver JVM is the only executor, so its heap is the
+    memory every task shares.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
