@@ -8,10 +8,12 @@ candidate attribute, scoring and ranking need **no shuffle at all**; a job over
 billions of requests is a single narrow stage.  Long-form outputs are produced
 by exploding the per-row arrays at the end.
 
-Cost per request is O(history credits x candidate slots), bounded by the size of
-one request message.  Every array that the per-row loops read is passed as the
-argument of a higher-order function, so Spark evaluates it once per row rather
-than once per loop step.
+Per request, the profile is built once as a map (distinct attributes by a
+hash-based distinct, one ordered sum per attribute) and every candidate
+attribute is a map lookup, so the cost is O(distinct attributes x credits +
+candidate slots x profile size) in native comparisons, bounded by the size of
+one request message.  Every array that the per-row loops read is bound once per
+row and read as a lambda variable, never recomputed per loop step.
 """
 
 from __future__ import annotations
@@ -183,47 +185,71 @@ def attribute_contributions(requests: DataFrame) -> DataFrame:
 # Per-row affinity sums
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and hand it to ``body`` as a lambda variable.
+
+    Catalyst inlines a computed column into every lambda that reads it, which
+    would recompute it per loop step; binding it through a one-element
+    aggregate keeps it computed once.
+    """
+    return F.aggregate(F.array(F.lit(0)), value, lambda acc, _: acc, body)
+
+
 def _prior_value(key: Column, prior: Column | None) -> Column:
     if prior is None:
         return F.lit(0.0)
-    return F.aggregate(
-        F.coalesce(prior, F.array().cast("array<struct<attribute:string,affinity:double>>")),
-        F.lit(0.0),
-        lambda s, p: F.when(p["attribute"] == key, s + p["affinity"]).otherwise(s),
-    )
+    return F.aggregate(prior, F.lit(0.0), lambda s, p: F.when(p["attribute"] == key, s + p["affinity"]).otherwise(s))
 
 
-def slot_sums(keys: Column, credits: Column, prior: Column | None = None) -> Column:
-    """array<double> aligned with ``keys``: each key's prior plus the weights credited to it.
+def profile_arrays(credits: Column, prior: Column | None = None) -> Column:
+    """struct<k, v>: a row's distinct attributes and the affinity of each.
 
-    ``credits`` is an array<struct<attribute, weight>>; ``prior`` an optional
-    array<struct<attribute, affinity>> column.  Sums start from the prior and
-    add credits in order, as a running profile would.
+    ``credits`` (array<struct<attribute, weight>>) must be a lambda variable
+    or a plain column; ``prior`` an optional array<struct<attribute, affinity>>
+    column.  Keys are found with a hash-based distinct; each sum starts from
+    the prior and adds credits in order, as a running profile would.
     """
-    init = F.struct(keys.alias("k"), F.transform(keys, lambda k: _prior_value(k, prior)).alias("v"))
-    return F.aggregate(
-        credits,
-        init,
-        lambda acc, c: F.struct(
-            acc["k"].alias("k"),
-            F.zip_with(acc["k"], acc["v"], lambda k, v: F.when(k == c["attribute"], v + c["weight"]).otherwise(v)).alias("v"),
+    keys = F.transform(credits, lambda c: c["attribute"])
+    if prior is not None:
+        keys = F.concat(keys, F.transform(prior, lambda p: p["attribute"]))
+    return _let(
+        F.array_distinct(keys),
+        lambda ks: F.struct(
+            ks.alias("k"),
+            F.transform(
+                ks,
+                lambda k: F.aggregate(
+                    credits, _prior_value(k, prior), lambda s, c: F.when(c["attribute"] == k, s + c["weight"]).otherwise(s)
+                ),
+            ).alias("v"),
         ),
-        lambda acc: acc["v"],
     )
 
 
-def _profile_rows(frame: DataFrame, keys: Column, prior: Column | None) -> DataFrame:
-    sums = slot_sums(keys, contributions(F.col("data")), prior)
-    return frame.select(
-        "request_id",
-        F.explode(F.arrays_zip(keys.alias("attribute"), sums.alias("affinity"))).alias("p"),
-    ).select("request_id", F.col("p.attribute").alias("attribute"), F.col("p.affinity").alias("affinity"))
+def _with_profile(prior: Column | None, body) -> Column:
+    """Build the row's profile as a map once and pass it to ``body``."""
+    return _let(
+        contributions(F.col("data")),
+        lambda credits: _let(profile_arrays(credits, prior), lambda pa: body(F.map_from_arrays(pa["k"], pa["v"]))),
+    )
+
+
+def _affinity(profile: Column, attribute: Column) -> Column:
+    """An attribute's affinity in a profile map; a miss counts 0."""
+    return F.coalesce(F.try_element_at(profile, attribute), F.lit(0.0))
+
+
+def _profile_rows(frame: DataFrame, prior: Column | None) -> DataFrame:
+    entries = _let(
+        contributions(F.col("data")),
+        lambda credits: _let(profile_arrays(credits, prior), lambda pa: F.arrays_zip(pa["k"].alias("attribute"), pa["v"].alias("affinity"))),
+    )
+    return frame.select("request_id", F.inline(entries)).select("request_id", "attribute", "affinity")
 
 
 def affinity_profile(requests: DataFrame) -> DataFrame:
     """(request_id, attribute, affinity): each valid request's profile, no prior."""
-    keys = F.array_distinct(F.flatten(F.transform(_weighted_interactions(F.col("data")), lambda x: x["attrs"])))
-    return _profile_rows(valid_requests(requests), keys, None)
+    return _profile_rows(valid_requests(requests), None)
 
 
 PRIOR_TYPE = "array<struct<attribute:string,affinity:double>>"
@@ -236,7 +262,7 @@ def prior_arrays(prior: DataFrame) -> DataFrame:
     user's array holds at most one entry per prior row of that user, which is
     bounded by the attribute vocabulary rather than by the history.
     """
-    return prior.groupBy(F.col("user").alias("prior_user")).agg(
+    return prior.filter(F.col("attribute").isNotNull()).groupBy(F.col("user").alias("prior_user")).agg(
         F.collect_list(F.struct(F.col("attribute"), F.coalesce(F.col("affinity"), F.lit(0.0)).alias("affinity"))).alias("prior")
     )
 
@@ -263,10 +289,7 @@ def with_prior(requests: DataFrame, prior: DataFrame | None) -> DataFrame:
 
 def merge_prior(requests: DataFrame, prior: DataFrame) -> DataFrame:
     """(request_id, attribute, affinity): each valid request's profile plus its user's prior."""
-    frame = with_prior(valid_requests(requests), prior)
-    history_keys = F.flatten(F.transform(_weighted_interactions(F.col("data")), lambda x: x["attrs"]))
-    keys = F.array_distinct(F.concat(history_keys, F.transform("prior", lambda p: p["attribute"])))
-    return _profile_rows(frame, keys, F.col("prior"))
+    return _profile_rows(with_prior(valid_requests(requests), prior), F.col("prior"))
 
 
 # ---------------------------------------------------------------------------
@@ -297,12 +320,13 @@ def candidate_attributes(requests: DataFrame) -> DataFrame:
 
 def _slot_affinities(prior: Column | None) -> Column:
     """array<struct<pos, slot, attribute, affinity>> for every candidate attribute."""
-    slots = _candidate_slots(F.col("movies"))
-    sums = slot_sums(F.transform(slots, lambda s: s["attribute"]), contributions(F.col("data")), prior)
-    return F.zip_with(
-        slots,
-        sums,
-        lambda s, v: F.struct(s["pos"].alias("pos"), s["slot"].alias("slot"), s["attribute"].alias("attribute"), v.alias("affinity")),
+    return _with_profile(
+        prior,
+        lambda profile: F.transform(
+            _candidate_slots(F.col("movies")),
+            lambda s: F.struct(s["pos"].alias("pos"), s["slot"].alias("slot"), s["attribute"].alias("attribute"),
+                               _affinity(profile, s["attribute"]).alias("affinity")),
+        ),
     )
 
 
@@ -316,36 +340,35 @@ def affinity_lookup(requests: DataFrame) -> DataFrame:
 def _ranked(prior: Column | None, scale: int) -> Column:
     """array<struct<key, pos, score, movie>> sorted into rank order.
 
-    A candidate's score sums its attributes' affinities in slot order.  Order
-    is by score rounded to ``scale`` places, highest first, then position.
+    A candidate's score sums its attributes' affinities in slot order, each
+    looked up in the row's profile map.  Order is by score rounded to
+    ``scale`` places, highest first, then position.
     """
-    slots = _candidate_slots(F.col("movies"))
-    slot_pos = F.transform(slots, lambda s: s["pos"])
-    sums = slot_sums(F.transform(slots, lambda s: s["attribute"]), contributions(F.col("data")), prior)
-    both = F.struct(slot_pos.alias("p"), sums.alias("v"))
 
-    def rank_all(acc: Column) -> Column:
-        scored = F.transform(
+    def score_all(profile: Column) -> Column:
+        return F.transform(
             F.col("movies"),
             lambda m, i: F.struct(
                 F.aggregate(
-                    F.zip_with(acc["p"], acc["v"], lambda p, v: F.when(p == i, v).otherwise(F.lit(0.0))),
+                    attribute_list(m["genre"], m["protagonist"], m["director"]),
                     F.lit(0.0),
-                    lambda s, x: s + x,
+                    lambda s, a: s + _affinity(profile, a),
                 ).alias("score"),
                 i.alias("pos"),
                 m.alias("movie"),
             ),
         )
-        keyed = F.transform(
-            scored,
-            lambda c: F.struct(order_key(c["score"], scale).alias("key"), c["pos"].alias("pos"), c["score"].alias("score"), c["movie"].alias("movie")),
+
+    def order(scored: Column) -> Column:
+        return F.sort_array(
+            F.transform(
+                scored,
+                lambda c: F.struct(order_key(c["score"], scale).alias("key"), c["pos"].alias("pos"),
+                                   c["score"].alias("score"), c["movie"].alias("movie")),
+            )
         )
-        return F.sort_array(keyed)
 
-    # ``both`` is evaluated once, as the argument of a one-element aggregate, and
-    # then read as a lambda variable by the per-candidate loop.
-    return F.aggregate(F.array(F.lit(0)), both, lambda acc, _: acc, rank_all)
+    return _with_profile(prior, lambda profile: _let(score_all(profile), order))
 
 
 def ranked_candidates(requests: DataFrame, prior: DataFrame | None = None, scale: int = 6) -> DataFrame:
@@ -418,7 +441,7 @@ __all__ = [
     "reject_reason_counts",
     "request_status",
     "requests_to_history",
-    "slot_sums",
+    "profile_arrays",
     "unnest_history",
     "valid_requests",
     "validate_requests",
