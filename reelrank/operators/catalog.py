@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.columns import SCORE_SCALE, attribute_list, order_key
+from reelrank.functions.columns import SCORE_SCALE, attribute_list, filled_genre, order_key
 from reelrank.operators import history as hist
 
 INCOMPLETE_CANDIDATE = "incomplete_candidate"
@@ -63,6 +63,26 @@ def catalog_slots(catalog: DataFrame) -> DataFrame:
     )
 
 
+def _genre_set(genre: Column) -> Column:
+    """A movie's genres as a sorted list: movies with the same list score alike on genres."""
+    return F.array_sort(filled_genre(genre))
+
+
+def _catalog_parts(catalog: DataFrame):
+    """The usable catalog split for scoring.
+
+    Many movies share the same genres, so genres are scored once per distinct
+    genre list (``genre_slots``: genre_set, attribute) and handed to movies
+    through ``movie_sets`` (pos, genre_set); leads and directors are scored per
+    movie (``people``: pos, attribute).
+    """
+    kept = kept_catalog(catalog)
+    movie_sets = kept.select("pos", _genre_set(F.col("genre")).alias("genre_set"))
+    genre_slots = movie_sets.select("genre_set").distinct().select("genre_set", F.explode("genre_set").alias("attribute"))
+    people = kept.select("pos", F.explode(F.array("protagonist", "director")).alias("attribute"))
+    return movie_sets, genre_slots, people
+
+
 def _checked_broadcast(frame: DataFrame, catalog: DataFrame) -> DataFrame:
     """Broadcast a catalog-sized frame when the usable catalog is within the bound."""
     if kept_catalog(catalog).count() <= CATALOG_BROADCAST_ROWS:
@@ -74,19 +94,29 @@ def _hits(profile: DataFrame, catalog: DataFrame, keys: list[str], eligible: str
     """(keys, hits): per profile, the (key, pos, score) of every movie sharing an attribute.
 
     Movies sharing no attribute with the profile are absent and score 0.
-    Partial scores are combined map-side per (profile, movie) before moving.
+    A score is the genre part, summed once per distinct genre list and handed
+    to every movie with that list, plus the lead and director part.
     """
-    slots = _checked_broadcast(catalog_slots(catalog), catalog)
+    small = kept_catalog(catalog).count() <= CATALOG_BROADCAST_ROWS
+    movie_sets, genre_slots, people = (F.broadcast(x) if small else x for x in _catalog_parts(catalog))
     flag = F.col(eligible) if eligible else F.lit(True)
     # A profile holds at most one row per attribute, so co-locating each
-    # profile's rows is cheap and skew-free; after that the join with the
-    # broadcast catalog and both aggregations below run without a shuffle.
-    # The explicit count keeps AQE from folding this small exchange into a
-    # handful of tasks that would then do all the scoring.
+    # profile's rows is cheap and skew-free; after that the joins with the
+    # broadcast catalog parts and every aggregation below run without a
+    # shuffle.  The explicit count keeps AQE from folding this small exchange
+    # into a handful of tasks that would then do all the scoring.
     parts = int(profile.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = profile.select(*keys, "attribute", "affinity", flag.alias("_eligible")).repartition(parts, keys[0])
-    matched = rows.join(slots, "attribute", "left")
-    per_movie = matched.groupBy(*keys, "pos").agg(F.sum("affinity").alias("score"), F.bool_or("_eligible").alias("_eligible"))
+    by_set = rows.join(genre_slots, "attribute").groupBy(*keys, "genre_set").agg(F.sum("affinity").alias("score"))
+    genre_part = by_set.join(movie_sets, "genre_set").select(*keys, "pos", "score", F.lit(False).alias("_eligible"))
+    people_part = rows.join(people, "attribute").select(*keys, "pos", F.col("affinity").alias("score"), F.lit(False).alias("_eligible"))
+    owners = rows.select(*keys, F.lit(None).cast("bigint").alias("pos"), F.lit(0.0).alias("score"), "_eligible")
+    per_movie = (
+        genre_part.unionByName(people_part)
+        .unionByName(owners)
+        .groupBy(*keys, "pos")
+        .agg(F.sum("score").alias("score"), F.bool_or("_eligible").alias("_eligible"))
+    )
     entry = F.struct(order_key(F.col("score"), scale).alias("key"), F.col("pos"), F.col("score"))
     return (
         per_movie.groupBy(*keys)
