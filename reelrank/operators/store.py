@@ -30,7 +30,8 @@ def export_key_value(documents: DataFrame) -> DataFrame:
     )
 
 
-def _winner(rows: DataFrame, *extra: str):
+def _winner(*extra: str):
+    """The greatest (seq, request_id) row, carrying its value and ``extra`` columns."""
     return F.max(F.struct("seq", "request_id", "value", *extra))
 
 
@@ -42,7 +43,7 @@ def latest_recommendations(new_writes: DataFrame, store_log: DataFrame) -> DataF
     replaces the whole value.  Applying the result again changes nothing.
     """
     rows = new_writes.select(*STORE_COLUMNS).unionByName(store_log.select(*STORE_COLUMNS))
-    best = rows.groupBy("key").agg(_winner(rows).alias("w"))
+    best = rows.groupBy("key").agg(_winner().alias("w"))
     return best.select("key", F.col("w.value").alias("value"), F.col("w.seq").alias("seq"), F.col("w.request_id").alias("request_id"))
 
 
@@ -51,7 +52,7 @@ def store_compaction(store_log: DataFrame) -> DataFrame:
 
     Replayed copies of a write are identical, so they count once.
     """
-    best = store_log.groupBy("key").agg(_winner(store_log, "written_at").alias("w"))
+    best = store_log.groupBy("key").agg(_winner("written_at").alias("w"))
     return best.select(
         "key",
         F.col("w.value").alias("value"),
@@ -87,7 +88,7 @@ def store_rankings(store: DataFrame) -> DataFrame:
     Only the winning row of a key is parsed.  A value that is not a JSON
     object with a movies array gives no rows.
     """
-    current = store.groupBy("key").agg(F.max(F.struct("seq", "request_id", "value")).alias("w"))
+    current = store.groupBy("key").agg(_winner().alias("w"))
     doc = F.from_json(F.col("w.value"), _STORE_DOC)
     parsed = current.select("key", doc.alias("d"))
     m = F.col("m")
