@@ -69,18 +69,23 @@ def _genre_set(genre: Column) -> Column:
 
 
 def _catalog_parts(catalog: DataFrame):
-    """The usable catalog split for scoring.
+    """The usable catalog split for scoring, broadcast when within the size bound.
 
     Many movies share the same genres, so genres are scored once per distinct
     genre list (``genre_slots``: genre_set, attribute) and handed to movies
-    through ``movie_sets`` (pos, genre_set); leads and directors are scored per
-    movie (``people``: pos, attribute).
+    through ``movie_sets`` (pos, genre_set); ``set_sizes`` counts the movies of
+    each list; leads and directors are scored per movie (``people``: pos,
+    attribute).
     """
     kept = kept_catalog(catalog)
     movie_sets = kept.select("pos", _genre_set(F.col("genre")).alias("genre_set"))
-    genre_slots = movie_sets.select("genre_set").distinct().select("genre_set", F.explode("genre_set").alias("attribute"))
+    set_sizes = movie_sets.groupBy("genre_set").agg(F.count(F.lit(1)).alias("n"))
+    genre_slots = set_sizes.select("genre_set", F.explode("genre_set").alias("attribute"))
     people = kept.select("pos", F.explode(F.array("protagonist", "director")).alias("attribute"))
-    return movie_sets, genre_slots, people
+    parts = (movie_sets, set_sizes, genre_slots, people)
+    if kept.count() <= CATALOG_BROADCAST_ROWS:
+        parts = tuple(F.broadcast(x) for x in parts)
+    return parts
 
 
 def _checked_broadcast(frame: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -90,23 +95,43 @@ def _checked_broadcast(frame: DataFrame, catalog: DataFrame) -> DataFrame:
     return frame
 
 
-def _hits(profile: DataFrame, catalog: DataFrame, keys: list[str], eligible: str | None, scale: int) -> DataFrame:
-    """(keys, hits): per profile, the (key, pos, score) of every movie sharing an attribute.
+def _colocated(profile: DataFrame, keys: list[str], eligible: str | None) -> DataFrame:
+    """Profile rows (keys, attribute, affinity, _eligible) hash-partitioned by the first key.
 
-    Movies sharing no attribute with the profile are absent and score 0.
-    A score is the genre part, summed once per distinct genre list and handed
-    to every movie with that list, plus the lead and director part.
+    A profile holds at most one row per attribute, so co-locating each
+    profile's rows is cheap and skew-free; after that the joins with the
+    broadcast catalog parts, the windows and every aggregation keyed by the
+    profile run without a shuffle.  The explicit count keeps AQE from folding
+    this small exchange into a handful of tasks that would then do all the
+    scoring.
     """
-    small = kept_catalog(catalog).count() <= CATALOG_BROADCAST_ROWS
-    movie_sets, genre_slots, people = (F.broadcast(x) if small else x for x in _catalog_parts(catalog))
     flag = F.col(eligible) if eligible else F.lit(True)
-    # A profile holds at most one row per attribute, so co-locating each
-    # profile's rows is cheap and skew-free; after that the joins with the
-    # broadcast catalog parts and every aggregation below run without a
-    # shuffle.  The explicit count keeps AQE from folding this small exchange
-    # into a handful of tasks that would then do all the scoring.
     parts = int(profile.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = profile.select(*keys, "attribute", "affinity", flag.alias("_eligible")).repartition(parts, keys[0])
+    return profile.select(*keys, "attribute", "affinity", flag.alias("_eligible")).repartition(parts, keys[0])
+
+
+def _gather(candidates: DataFrame, keys: list[str], scale: int) -> DataFrame:
+    """(keys, hits) from (keys, pos, score, _eligible) rows: one array per eligible profile."""
+    entry = F.struct(order_key(F.col("score"), scale).alias("key"), F.col("pos"), F.col("score"))
+    return (
+        candidates.groupBy(*keys)
+        .agg(
+            F.collect_list(F.when(F.col("pos").isNotNull(), entry)).cast(f"array<{_ENTRY}>").alias("hits"),
+            F.bool_or("_eligible").alias("_eligible"),
+        )
+        .filter(F.col("_eligible"))
+        .drop("_eligible")
+    )
+
+
+def _full_hits(rows: DataFrame, parts, keys: list[str], scale: int) -> DataFrame:
+    """(keys, hits): the score of every movie sharing an attribute with each eligible profile.
+
+    Movies sharing no attribute with the profile are absent and score 0.  A
+    score is the genre part, summed once per distinct genre list and handed to
+    every movie with that list, plus the lead and director part.
+    """
+    movie_sets, _, genre_slots, people = parts
     by_set = rows.join(genre_slots, "attribute").groupBy(*keys, "genre_set").agg(F.sum("affinity").alias("score"))
     genre_part = by_set.join(movie_sets, "genre_set").select(*keys, "pos", "score", F.lit(False).alias("_eligible"))
     people_part = rows.join(people, "attribute").select(*keys, "pos", F.col("affinity").alias("score"), F.lit(False).alias("_eligible"))
@@ -117,16 +142,7 @@ def _hits(profile: DataFrame, catalog: DataFrame, keys: list[str], eligible: str
         .groupBy(*keys, "pos")
         .agg(F.sum("score").alias("score"), F.bool_or("_eligible").alias("_eligible"))
     )
-    entry = F.struct(order_key(F.col("score"), scale).alias("key"), F.col("pos"), F.col("score"))
-    return (
-        per_movie.groupBy(*keys)
-        .agg(
-            F.collect_list(F.when(F.col("pos").isNotNull(), entry)).cast(f"array<{_ENTRY}>").alias("hits"),
-            F.bool_or("_eligible").alias("_eligible"),
-        )
-        .filter(F.col("_eligible"))
-        .drop("_eligible")
-    )
+    return _gather(per_movie, keys, scale)
 
 
 def _all_positions(catalog: DataFrame) -> Column:
@@ -169,7 +185,9 @@ def rank_catalog(
     ``top_n`` only the first ``top_n`` of them are ever built.
     """
     keys = list(keys)
-    hits = _hits(profile, catalog, keys, eligible, scale)
+    rows = _colocated(profile, keys, eligible)
+    parts = _catalog_parts(catalog)
+    hits = _full_hits(rows, parts, keys, scale)
     missing = F.array_except(_all_positions(catalog), F.transform("hits", lambda h: h["pos"]))
     staged = hits.select(*keys, "hits", (F.slice(missing, 1, top_n) if top_n is not None else missing).alias("missing"))
     ordered = F.sort_array(F.concat(F.col("hits"), _zero_entries(F.col("missing"))))
@@ -193,7 +211,7 @@ def catalog_scores(profile: DataFrame, catalog: DataFrame, keys: Sequence[str] =
     zero scores are emitted as a repeated 0.0 without sorting anything.
     """
     keys = list(keys)
-    hits = _hits(profile, catalog, keys, eligible, SCORE_SCALE)
+    hits = _full_hits(_colocated(profile, keys, eligible), _catalog_parts(catalog), keys, SCORE_SCALE)
     n = F.size(_all_positions(catalog))
     staged = hits.select(*keys, F.transform("hits", lambda h: h["score"]).alias("s"), (n - F.size("hits")).alias("z"))
     return staged.select(*keys, F.explode(F.concat(F.col("s"), F.array_repeat(F.lit(0.0), F.col("z")))).alias("score"))
