@@ -149,3 +149,47 @@ def test_batch_job_writes_status_and_quarantine(spark, tables, scratch):
     lines = spark.read.parquet(os.path.join(tables, "request_json.parquet"))
     latest = rl.latest_lines(rl.well_formed_requests(lines))
     assert spark.read.parquet(root + "/ranked").count() == req.rank_candidates(latest).count() == 3
+
+
+def _forget_last_commit(checkpoint):
+    """Drop the newest commit marker of a checkpoint this test made, so a restart replays that batch."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    checksum = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    return int(last)
+
+
+def test_replayed_batch_changes_nothing(spark, tables, scratch):
+    out = os.path.join(scratch, "out")
+    _feed_lines(spark, tables, LINES)
+    first = streams.stream_recommendations(spark, tables, out, max_files_per_trigger=1).collect()
+    counts_out = os.path.join(scratch, "counts")
+    first_counts = streams.stream_reject_counts(spark, tables, counts_out, max_files_per_trigger=1).collect()
+    replayed = _forget_last_commit(os.path.join(out, "checkpoint"))
+    _forget_last_commit(os.path.join(counts_out, "checkpoint"))
+    again = streams.stream_recommendations(spark, tables, out, max_files_per_trigger=1).collect()
+    again_counts = streams.stream_reject_counts(spark, tables, counts_out, max_files_per_trigger=1).collect()
+    assert replayed == len(LINES) - 1
+    assert len(os.listdir(os.path.join(out, "status", f"batch_id={replayed}"))) == 2
+    assert sorted(map(tuple, again)) == sorted(map(tuple, first))
+    assert sorted(map(tuple, again_counts)) == sorted(map(tuple, first_counts))
+
+
+def test_replayed_profile_batch_is_not_counted_twice(spark, tables, scratch):
+    out = os.path.join(scratch, "out")
+    _feed_history(spark, tables, [(0, 20), (20, 20)])
+    streams.stream_affinity(spark, tables, out, max_files_per_trigger=1)
+    _forget_last_commit(os.path.join(out, "checkpoint"))
+    got = streams.stream_affinity(spark, tables, out, max_files_per_trigger=1)
+    want = hist.user_profiles(spark.read.parquet(os.path.join(tables, "watch_history.parquet")))
+    assert_same_rows(got.collect(), want.collect())
+
+
+def test_older_seq_in_a_later_batch_does_not_win(spark, tables, scratch):
+    out = os.path.join(scratch, "out")
+    _feed_lines(spark, tables, [[(1, _line("late", 20, "u5"))], [(2, _line("early", 15, "u5"))]])
+    got = {r["key"]: (r["request_id"], r["seq"]) for r in streams.stream_recommendations(spark, tables, out, max_files_per_trigger=1).collect()}
+    assert got["user:u5:recommendations"] == ("late", 20)
