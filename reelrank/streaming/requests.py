@@ -10,9 +10,10 @@ arrives in a later micro-batch.
   changes only when that line changes, so the running totals never
   double-count a retried or replayed line.
 * The request job logs, per micro-batch, the malformed lines, one status row
-  and one store write per request, and a store version resolved from all
-  logged writes and the starting store: the final store equals the batch
-  job's on the same lines, whatever the micro-batch split.
+  and one store write per request, and the re-resolved rows of just the keys
+  the batch affected; the current store is the latest of those per key over
+  the starting store, and equals the batch job's on the same lines, whatever
+  the micro-batch split.
 """
 
 from __future__ import annotations
@@ -122,11 +123,30 @@ def current_status(spark: SparkSession, root: str) -> DataFrame:
     return latest.select("request_id", F.col("s.success").alias("success"), F.col("s.reason").alias("reason"))
 
 
+STORE_ROWS = "key STRING, value STRING, seq BIGINT, request_id STRING"
+
+
+def store_delta(status: DataFrame, writes: DataFrame, store_log: DataFrame, affected: DataFrame) -> DataFrame:
+    """The resolved store rows of the ``affected`` keys, with a NULL value for a key left empty.
+
+    Only candidates of those keys are resolved, so a micro-batch writes rows
+    for the keys it changed rather than a whole store version.
+    """
+    keys = affected.select("key").distinct()
+    winners = resolve_store(status, writes.join(keys, "key", "left_semi"), store_log.join(keys, "key", "left_semi"))
+    return keys.join(winners, "key", "left").select(*st.STORE_COLUMNS)
+
+
 def current_store(spark: SparkSession, root: str, store_log: DataFrame) -> DataFrame:
-    """(key, value, seq, request_id): the store after every logged micro-batch."""
-    status = read_batches(spark, root.rstrip("/") + "/status", STATUS_ROWS)
-    writes = read_batches(spark, root.rstrip("/") + "/writes", WRITE_ROWS)
-    return resolve_store(status, writes, store_log)
+    """(key, value, seq, request_id): the starting store updated by every logged delta.
+
+    Each key takes its row from the latest micro-batch that touched it; keys
+    no batch touched keep their starting row; a NULL value removes the key.
+    """
+    start = st.store_compaction(store_log).select(*st.STORE_COLUMNS, F.lit(-1).cast("bigint").alias("batch_id"))
+    deltas = read_batches(spark, root.rstrip("/") + "/store", STORE_ROWS)
+    latest = latest_per_key(start.unionByName(deltas), ["key"])
+    return latest.filter(F.col("value").isNotNull()).select(*st.STORE_COLUMNS)
 
 
 def start_request_stream(lines: DataFrame, store_log: DataFrame, root: str, checkpoint: str):
@@ -135,7 +155,9 @@ def start_request_stream(lines: DataFrame, store_log: DataFrame, root: str, chec
     Per micro-batch, under ``root``: ``quarantine`` (malformed line ids),
     ``status`` (request_id, line_id, success, reason for the newest line of
     each request id in the batch), ``writes`` (the store write of each valid
-    one) and ``store`` (the resolved store after this batch).
+    one) and ``store`` (the new rows of every key the batch affected: keys it
+    writes, and keys earlier written by request ids it resends, which a
+    rejected retry withdraws).
     """
     base = root.rstrip("/")
 
@@ -152,7 +174,9 @@ def start_request_stream(lines: DataFrame, store_log: DataFrame, root: str, chec
         write_batch(writes, f"{base}/writes", batch_id)
         logged_status = read_batches(spark, f"{base}/status", STATUS_ROWS, up_to=batch_id)
         logged_writes = read_batches(spark, f"{base}/writes", WRITE_ROWS, up_to=batch_id)
-        write_batch(resolve_store(logged_status, logged_writes, store_log), f"{base}/store", batch_id)
+        resent = logged_writes.filter(F.col("batch_id") < batch_id).join(line_ids.select("request_id"), "request_id", "left_semi")
+        affected = writes.select("key").unionByName(resent.select("key"))
+        write_batch(store_delta(logged_status, logged_writes, store_log, affected), f"{base}/store", batch_id)
         requests.unpersist()
         parsed.unpersist()
 
@@ -160,19 +184,12 @@ def start_request_stream(lines: DataFrame, store_log: DataFrame, root: str, chec
     return run_until_caught_up(writer, checkpoint)
 
 
-def latest_store_version(spark: SparkSession, root: str) -> DataFrame:
-    """The store version written by the most recent micro-batch."""
-    versions = read_batches(spark, root.rstrip("/") + "/store", "key STRING, value STRING, seq BIGINT, request_id STRING")
-    last = versions.agg(F.max("batch_id").alias("batch_id"))
-    return versions.join(last, "batch_id").drop("batch_id")
-
-
 __all__ = [
     "current_counts",
     "current_status",
     "current_store",
     "latest_per_key",
-    "latest_store_version",
+    "store_delta",
     "line_outcomes",
     "outcome_changes",
     "resolve_store",
