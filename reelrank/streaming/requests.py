@@ -48,33 +48,35 @@ def line_outcomes(lines: DataFrame) -> DataFrame:
     return parsed.select("malformed", key.alias("key"), "line_id", outcome.alias("outcome"))
 
 
-def _track(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit count changes when the line deciding a key's outcome changes."""
-    prev = state.get if state.exists else None
-    best = prev
-    for frame in frames:
-        if frame.empty:
-            continue
-        row = frame.loc[frame["line_id"].idxmax()]
-        if best is None or int(row["line_id"]) > int(best[0]):
-            best = (int(row["line_id"]), str(row["outcome"]))
-    if best is None or (prev is not None and best[0] == int(prev[0])):
-        return
-    state.update(best)
-    outcomes, deltas = [best[1]], [1]
-    if prev is not None:
-        outcomes.append(str(prev[1]))
-        deltas.append(-1)
-    yield pd.DataFrame({"outcome": outcomes, "delta": deltas})
-
-
 def outcome_changes(lines: DataFrame) -> DataFrame:
     """Streaming (outcome, delta) rows: +1 for a key's new outcome, -1 for the one it replaces."""
+
+    # Defined here so that it is shipped to the Python workers by value: they
+    # need pandas, not this package.
+    def track(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Emit count changes when the line deciding a key's outcome changes."""
+        prev = state.get if state.exists else None
+        best = prev
+        for frame in frames:
+            if frame.empty:
+                continue
+            row = frame.loc[frame["line_id"].idxmax()]
+            if best is None or int(row["line_id"]) > int(best[0]):
+                best = (int(row["line_id"]), str(row["outcome"]))
+        if best is None or (prev is not None and best[0] == int(prev[0])):
+            return
+        state.update(best)
+        outcomes, deltas = [best[1]], [1]
+        if prev is not None:
+            outcomes.append(str(prev[1]))
+            deltas.append(-1)
+        yield pd.DataFrame({"outcome": outcomes, "delta": deltas})
+
     return (
         line_outcomes(lines)
         .groupBy("malformed", "key")
         .applyInPandasWithState(
-            _track,
+            track,
             outputStructType=COUNT_ROWS,
             stateStructType="line_id LONG, outcome STRING",
             outputMode="append",
