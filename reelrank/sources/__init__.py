@@ -1,0 +1 @@
+"""Readers: fixed-schema tables, file streams and strict parsing of JSON request lines."""

@@ -1,0 +1 @@
+"""Structured Streaming: per-batch sinks, running profiles, outcome counts and the request job."""
