@@ -1,15 +1,17 @@
 """Ranking the shared movie catalog against stored profiles.
 
 Every profile (a user, or a user in a given week) is scored against every
-usable catalog movie.  The catalog is a small dimension table, so its
-attribute slots are broadcast (after a size check) and joined to the profile
-rows on the attribute: only profile attributes that some movie carries produce
-rows.  Those partial scores are summed per (profile, movie) with map-side
-combining and gathered into one array per profile, whose size is bounded by the
-catalog, not by how much the user watched.  Movies that matched nothing score
-exactly 0; they are added back from the catalog's position list with
-``array_except`` and the whole array is sorted inside the row, so ranking
-needs no further shuffle and a top-k never materialises the zero tail.
+usable catalog movie.  A profile holds at most one row per attribute, so its
+rows are first co-located by user, a small and skew-free exchange.  The
+catalog is a small dimension table: its parts are broadcast after a size check.
+Genres are scored once per distinct genre list of the catalog and handed to
+the movies with that list; leads and directors are scored per movie.  The
+partial scores are summed per (profile, movie) where the profile's rows
+already are and gathered into one array per profile, whose size is bounded by
+the catalog, not by how much the user watched.  Movies that matched nothing
+score exactly 0; they are added back from the catalog's position list with a
+hash-based ``array_except`` and the whole array is sorted inside the row, so
+ranking needs no further shuffle and a top-k never materialises the zero tail.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.columns import SCORE_SCALE, attribute_list, filled_genre, order_key
+from reelrank.functions.columns import SCORE_SCALE, filled_genre, order_key
 from reelrank.operators import history as hist
 
 INCOMPLETE_CANDIDATE = "incomplete_candidate"
@@ -55,14 +57,6 @@ def kept_catalog(catalog: DataFrame) -> DataFrame:
     return catalog.filter(~_incomplete(catalog))
 
 
-def catalog_slots(catalog: DataFrame) -> DataFrame:
-    """(pos, attribute): one row per attribute occurrence of usable movies."""
-    return kept_catalog(catalog).select(
-        "pos",
-        F.explode(attribute_list(F.col("genre"), F.col("protagonist"), F.col("director"))).alias("attribute"),
-    )
-
-
 def _genre_set(genre: Column) -> Column:
     """A movie's genres as a sorted list: movies with the same list score alike on genres."""
     return F.array_sort(filled_genre(genre))

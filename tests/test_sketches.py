@@ -1,7 +1,6 @@
 """Approximate queries stay within their stated error against exact answers."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from reelrank.operators import catalog as cat
 from reelrank.operators import history as hist
