@@ -69,39 +69,34 @@ def _catalog_parts(catalog: DataFrame):
     genre list (``genre_slots``: genre_set, attribute) and handed to movies
     through ``movie_sets`` (pos, genre_set); ``set_sizes`` counts the movies of
     each list; leads and directors are scored per movie (``people``: pos,
-    attribute).
+    attribute); ``ids`` maps positions back to movie ids.  The usable catalog
+    is counted once and all parts are broadcast when it is within the bound.
     """
     kept = kept_catalog(catalog)
     movie_sets = kept.select("pos", _genre_set(F.col("genre")).alias("genre_set"))
     set_sizes = movie_sets.groupBy("genre_set").agg(F.count(F.lit(1)).alias("n"))
     genre_slots = set_sizes.select("genre_set", F.explode("genre_set").alias("attribute"))
     people = kept.select("pos", F.explode(F.array("protagonist", "director")).alias("attribute"))
-    parts = (movie_sets, set_sizes, genre_slots, people)
+    ids = kept.select("pos", F.col("id").alias("movie_id"))
+    parts = (movie_sets, set_sizes, genre_slots, people, ids)
     if kept.count() <= CATALOG_BROADCAST_ROWS:
         parts = tuple(F.broadcast(x) for x in parts)
     return parts
 
 
-def _checked_broadcast(frame: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Broadcast a catalog-sized frame when the usable catalog is within the bound."""
-    if kept_catalog(catalog).count() <= CATALOG_BROADCAST_ROWS:
-        return F.broadcast(frame)
-    return frame
-
-
 def _colocated(profile: DataFrame, keys: list[str], eligible: str | None) -> DataFrame:
     """Profile rows (keys, attribute, affinity, _eligible) hash-partitioned by the first key.
 
     A profile holds at most one row per attribute, so co-locating each
     profile's rows is cheap and skew-free; after that the joins with the
-    broadcast catalog parts, the windows and every aggregation keyed by the
+    broadcast catalog parts and every aggregation keyed by the
     profile run without a shuffle.  The explicit count keeps AQE from folding
     this small exchange into a handful of tasks that would then do all the
     scoring.
     """
     flag = F.col(eligible) if eligible else F.lit(True)
-    parts = int(profile.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return profile.select(*keys, "attribute", "affinity", flag.alias("_eligible")).repartition(parts, keys[0])
+    n_partitions = int(profile.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return profile.select(*keys, "attribute", "affinity", flag.alias("_eligible")).repartition(n_partitions, keys[0])
 
 
 def _gather(candidates: DataFrame, keys: list[str], scale: int) -> DataFrame:
@@ -125,7 +120,7 @@ def _full_hits(rows: DataFrame, parts, keys: list[str], scale: int) -> DataFrame
     score is the genre part, summed once per distinct genre list and handed to
     every movie with that list, plus the lead and director part.
     """
-    movie_sets, _, genre_slots, people = parts
+    movie_sets, _, genre_slots, people, _ = parts
     by_set = rows.join(genre_slots, "attribute").groupBy(*keys, "genre_set").agg(F.sum("affinity").alias("score"))
     genre_part = by_set.join(movie_sets, "genre_set").select(*keys, "pos", "score", F.lit(False).alias("_eligible"))
     people_part = rows.join(people, "attribute").select(*keys, "pos", F.col("affinity").alias("score"), F.lit(False).alias("_eligible"))
@@ -151,9 +146,8 @@ def _zero_entries(positions: Column) -> Column:
     return F.arrays_zip(zeros, positions, zeros).cast(f"array<{_ENTRY}>")
 
 
-def _with_movie_ids(ranked: DataFrame, catalog: DataFrame) -> DataFrame:
-    ids = _checked_broadcast(kept_catalog(catalog).select("pos", F.col("id").alias("movie_id")), catalog)
-    return ranked.join(ids, "pos")
+def _with_movie_ids(ranked: DataFrame, parts) -> DataFrame:
+    return ranked.join(parts[4], "pos")
 
 
 def rank_catalog(
@@ -194,7 +188,7 @@ def rank_catalog(
         r["score"].alias("score"),
         (F.col("i") + 1).cast("int").alias("rank"),
     )
-    return _with_movie_ids(ranked, catalog).select(*keys, "pos", "movie_id", "score", "rank")
+    return _with_movie_ids(ranked, parts).select(*keys, "pos", "movie_id", "score", "rank")
 
 
 def catalog_scores(profile: DataFrame, catalog: DataFrame, keys: Sequence[str] = ("user",),
