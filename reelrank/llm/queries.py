@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import chunks, near_duplicates, packing, quality, surrogates, toxicity
+from reelrank.llm import (
+    chunks, decontamination, language, main_text, near_duplicates, packing, quality, repeated_bytes, surrogates, toxicity)
 from reelrank.llm.common import held_out, read
 
 
@@ -55,3 +56,27 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passages of documents that already occurred in another place."""
     return chunks.repeated_passages(read(spark, base_dir, "documents"))
+
+
+def benchmark_items_found(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Benchmark items that documents hold, exactly or edited, with their places."""
+    return decontamination.find_items(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's language, learned from documents outside the held-out third."""
+    docs = read(spark, base_dir, "documents")
+    found = language.identify(docs.select("doc_id", "text"), language.fit(docs))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def repeated_bytes_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that occur more than once, and a digest of the rest."""
+    return repeated_bytes.remove_repeats(read(spark, base_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(read(spark, base_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
