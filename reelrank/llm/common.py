@@ -20,7 +20,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     executor costs only its running tasks.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

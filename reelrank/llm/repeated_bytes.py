@@ -1,7 +1,7 @@
 """Exact removal of every stretch of 200 bytes that occurs more than once.
 
 Windows of 200 bytes are never all compared.  Each window is named after the
-least hash among its 32-byte grams, which only depends on its content, so
+least hash among its 96-byte grams, which only depends on its content, so
 equal windows have equal names and neighbours mostly share one.  A run of
 neighbours with one name is compared as a whole first: if the same run occurs
 elsewhere, all its windows are repeated.  Only runs whose name occurs in
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.common import saved, utf8
 
-LENGTH, GRAM = 200, 32
+LENGTH, GRAM = 200, 96
 SPAN = LENGTH - GRAM + 1  # grams in a window
 BYTES = np.random.Generator(np.random.PCG64(23)).integers(0, 1 << 63, 256, dtype=np.uint64)
 
@@ -72,16 +72,17 @@ def runs(text: bytes) -> list[tuple[int, int, int, int, bool]]:
 
 
 def _read(docs: DataFrame, id_column: str, column: str) -> DataFrame:
-    """(id, key, packed, runs): texts under a digest of their content, compressed for the joins to come."""
-    kind = "key binary, packed binary, runs array<struct<name:long,content:long,lo:int,hi:int,twice:boolean>>"
+    """(id, key, packed, runs): numbered texts, compressed for the joins to come; to be saved, which fixes the numbers."""
+    kind = "packed binary, runs array<struct<name:long,content:long,lo:int,hi:int,twice:boolean>>"
 
     @F.pandas_udf(kind)
     def run(texts: pd.Series) -> pd.DataFrame:
         pack = zstandard.ZstdCompressor(level=1).compress
-        rows = [(xxhash.xxh3_128_digest(t), pack(t), runs(t)) for t in map(bytes, texts)]
-        return pd.DataFrame(rows, columns=["key", "packed", "runs"])
+        rows = [(pack(t), runs(t)) for t in map(bytes, texts)]
+        return pd.DataFrame(rows, columns=["packed", "runs"])
 
-    return docs.select(F.col(id_column).alias("id"), run(utf8(column)).alias("r")).select("id", "r.*")
+    return docs.select(F.col(id_column).alias("id"), run(utf8(column)).alias("r")).select(
+        "id", F.monotonically_increasing_id().alias("key"), "r.*")
 
 
 def _windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -103,6 +104,9 @@ def _windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """(key, ranges, places): where the repeated windows of each text start, as ranges and as single places."""
     every = docs.select("key", F.explode("runs").alias("r")).select("key", "r.*")
+    # Most names occur once; only names and counts are shuffled to find that out.
+    shared = every.groupBy("name").agg(F.count("*").alias("n"), F.max("twice").alias("twice")).where("n > 1 or twice")
+    every = saved(every.join(shared.select("name"), "name", "left_semi"), "shared-runs")
     kinds = saved(every.groupBy("name", "content").agg(
         F.count("*").alias("n"), F.max("twice").alias("twice"), F.min(F.struct("key", "lo", "hi")).alias("at")), "runs")
     whole = every.join(kinds.where("n > 1").select("name", "content"), ["name", "content"]).groupBy("key").agg(
