@@ -201,8 +201,8 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", column: str
     marked = group(docs, id_column, column, shingle, max_distance)
     kept = marked.where(F.col(id_column) == F.col("component_id")).groupBy(id_column).agg(F.count("*").alias("copies_"))
     kept = saved(kept, "kept-ids")
-    once = docs.join(kept.where("copies_ = 1").select(id_column), id_column, "left_semi")
-    repeated = docs.join(kept.where("copies_ > 1").select(id_column), id_column, "left_semi").dropDuplicates([id_column])
+    once = docs.join(kept.where("copies_ = 1").select(id_column).hint("merge"), id_column, "left_semi")
+    repeated = docs.join(kept.where("copies_ > 1").select(id_column).hint("merge"), id_column, "left_semi").dropDuplicates([id_column])
     nameless = with_fingerprint(docs.where(F.col(id_column).isNull()), column, shingle).join(
         marked.where("component_id is null").select("fp", "root").distinct(), "fp").dropDuplicates(["root"])
     return once.union(repeated.select(docs.columns)).union(nameless.select(docs.columns))
