@@ -26,9 +26,6 @@ from reelrank.operators import history as hist
 
 INCOMPLETE_CANDIDATE = "incomplete_candidate"
 
-# Catalogs up to this many usable movies are broadcast to the profile join.
-CATALOG_BROADCAST_ROWS = 200_000
-
 _ENTRY = "struct<key:double,pos:bigint,score:double>"
 
 
@@ -63,14 +60,13 @@ def _genre_set(genre: Column) -> Column:
 
 
 def _catalog_parts(catalog: DataFrame):
-    """The usable catalog split for scoring, broadcast when within the size bound.
+    """The usable catalog split for scoring; the planner broadcasts parts that are small enough.
 
     Many movies share the same genres, so genres are scored once per distinct
     genre list (``genre_slots``: genre_set, attribute) and handed to movies
     through ``movie_sets`` (pos, genre_set); ``set_sizes`` counts the movies of
     each list; leads and directors are scored per movie (``people``: pos,
-    attribute); ``ids`` maps positions back to movie ids.  The usable catalog
-    is counted once and all parts are broadcast when it is within the bound.
+    attribute); ``ids`` maps positions back to movie ids.
     """
     kept = kept_catalog(catalog)
     movie_sets = kept.select("pos", _genre_set(F.col("genre")).alias("genre_set"))
@@ -78,10 +74,7 @@ def _catalog_parts(catalog: DataFrame):
     genre_slots = set_sizes.select("genre_set", F.explode("genre_set").alias("attribute"))
     people = kept.select("pos", F.explode(F.array("protagonist", "director")).alias("attribute"))
     ids = kept.select("pos", F.col("id").alias("movie_id"))
-    parts = (movie_sets, set_sizes, genre_slots, people, ids)
-    if kept.count() <= CATALOG_BROADCAST_ROWS:
-        parts = tuple(F.broadcast(x) for x in parts)
-    return parts
+    return movie_sets, set_sizes, genre_slots, people, ids
 
 
 def _colocated(profile: DataFrame, keys: list[str], eligible: str | None) -> DataFrame:

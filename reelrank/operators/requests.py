@@ -195,35 +195,33 @@ def _let(value: Column, body) -> Column:
     return F.aggregate(F.array(F.lit(0)), value, lambda acc, _: acc, body)
 
 
-def _prior_value(key: Column, prior: Column | None) -> Column:
-    if prior is None:
-        return F.lit(0.0)
-    return F.aggregate(prior, F.lit(0.0), lambda s, p: F.when(p["attribute"] == key, s + p["affinity"]).otherwise(s))
-
-
 def profile_arrays(credits: Column, prior: Column | None = None) -> Column:
     """struct<k, v>: a row's distinct attributes and the affinity of each.
 
     ``credits`` (array<struct<attribute, weight>>) must be a lambda variable
     or a plain column; ``prior`` an optional array<struct<attribute, affinity>>
-    column.  Keys are found with a hash-based distinct; each sum starts from
-    the prior and adds credits in order, as a running profile would.
+    column.  All entries are sorted by attribute, so that each attribute's are
+    neighbours and every entry is added once, however many there are; each sum
+    starts from the prior and adds credits in order, as a running profile would.
     """
-    keys = F.transform(credits, lambda c: c["attribute"])
+    entries = F.transform(credits, lambda c, i: F.struct(c["attribute"].alias("a"), (i + 1).alias("i"), c["weight"].alias("x")))
     if prior is not None:
-        keys = F.concat(keys, F.transform(prior, lambda p: p["attribute"]))
-    return _let(
-        F.array_distinct(keys),
-        lambda ks: F.struct(
-            ks.alias("k"),
-            F.transform(
-                ks,
-                lambda k: F.aggregate(
-                    credits, _prior_value(k, prior), lambda s, c: F.when(c["attribute"] == k, s + c["weight"]).otherwise(s)
-                ),
-            ).alias("v"),
-        ),
-    )
+        earlier = F.transform(
+            prior, lambda p, i: F.struct(p["attribute"].alias("a"), (i - F.size(prior)).alias("i"), p["affinity"].alias("x")))
+        entries = F.concat(earlier, entries)
+
+    def summed(rows: Column, starts: Column) -> Column:
+        def total(start: Column, n: Column) -> Column:
+            end = F.coalesce(F.get(starts, n + 1), F.size(rows))
+            return F.aggregate(F.slice(rows, start + 1, end - start), F.lit(0.0), lambda s, r: s + r["x"])
+
+        return F.struct(F.transform(starts, lambda i: F.get(rows, i)["a"]).alias("k"), F.transform(starts, total).alias("v"))
+
+    def first_of_each(rows: Column) -> Column:
+        marked = F.transform(rows, lambda r, i: F.when((i == 0) | (F.get(rows, i - 1)["a"] != r["a"]), i))
+        return F.filter(marked, lambda i: i.isNotNull())
+
+    return _let(F.sort_array(entries), lambda rows: _let(first_of_each(rows), lambda starts: summed(rows, starts)))
 
 
 def _with_profile(prior: Column | None, body) -> Column:
@@ -267,22 +265,16 @@ def prior_arrays(prior: DataFrame) -> DataFrame:
     )
 
 
-# Priors with at most this many rows are broadcast to the requests; larger ones
-# are joined by shuffling on the user, where AQE splits the busiest users.
-PRIOR_BROADCAST_ROWS = 1_000_000
-
-
 def with_prior(requests: DataFrame, prior: DataFrame | None) -> DataFrame:
     """Requests with a ``prior`` column: the user's earlier profile, empty when none.
 
     A request's prior is every prior row whose user equals the request's user
-    exactly; a NULL request user matches the prior user ''.
+    exactly; a NULL request user matches the prior user ''.  The planner picks
+    the join by size, and splits the busiest users when it shuffles.
     """
     if prior is None:
         return requests.withColumn("prior", F.array().cast(PRIOR_TYPE))
     arrays = prior_arrays(prior)
-    if prior.count() <= PRIOR_BROADCAST_ROWS:
-        arrays = F.broadcast(arrays)
     joined = requests.join(arrays, user_key(requests["user"]) == arrays["prior_user"], "left")
     return joined.drop("prior_user").withColumn("prior", F.coalesce(F.col("prior"), F.array().cast(PRIOR_TYPE)))
 

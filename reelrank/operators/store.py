@@ -10,15 +10,14 @@ third of all writes still moves only one row per input partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.columns import document_json, store_key
+from reelrank.sources.request_lines import one_object
 
 STORE_COLUMNS = ["key", "value", "seq", "request_id"]
 
-_STORE_DOC = "struct<user:string,movies:array<struct<id:string,title:string>>>"
-
 
 def export_key_value(documents: DataFrame) -> DataFrame:
     """(request_id, seq, key, value): each ranked document as a store key and JSON text."""
@@ -85,19 +84,39 @@ def store_changes(new_writes: DataFrame, store_log: DataFrame) -> DataFrame:
 def store_rankings(store: DataFrame) -> DataFrame:
     """(key, rank, user, movie_id, title): the current document of each key, one row per movie.
 
-    Only the winning row of a key is parsed.  A value that is not a JSON
-    object with a movies array gives no rows.
+    Only the winning row of a key is parsed.  A value that is not exactly one
+    JSON object with a movies array gives no rows; each of its elements stands
+    alone, so one that is not an object has no id and title but keeps its rank.
     """
     current = store.groupBy("key").agg(_winner().alias("w"))
-    doc = F.from_json(F.col("w.value"), _STORE_DOC)
-    parsed = current.select("key", doc.alias("d"))
-    m = F.col("m")
-    return parsed.select("key", F.col("d.user").alias("user"), F.posexplode(F.col("d.movies")).alias("i", "m")).select(
+    parsed = current.select("key", one_object(F.col("w.value")).alias("d"))
+    movies = F.posexplode(F.try_variant_get("d", "$.movies", "array<variant>")).alias("i", "m")
+    return parsed.select("key", F.try_variant_get("d", "$.user", "string").alias("user"), movies).select(
         "key",
         (F.col("i") + 1).cast("int").alias("rank"),
         "user",
-        m["id"].alias("movie_id"),
-        m["title"].alias("title"),
+        F.try_variant_get("m", "$.id", "string").alias("movie_id"),
+        F.try_variant_get("m", "$.title", "string").alias("title"),
+    )
+
+
+def store_key_history(new_writes: DataFrame, store_log: DataFrame) -> DataFrame:
+    """(key, version, seq, request_id, value, is_current): every accepted write of each key, oldest first.
+
+    Replays are one write, and a request whose write is logged already adds
+    none; versions count from 1 by (seq, request_id).
+    """
+    both = store_log.select(*STORE_COLUMNS, F.lit(0).alias("new")).unionByName(
+        new_writes.select(*STORE_COLUMNS, F.lit(1).alias("new")))
+    writes = both.groupBy("key", "seq", "request_id").agg(F.min(F.struct("new", "value")).alias("w"))
+    in_order = Window.partitionBy("key").orderBy("seq", "request_id")
+    return writes.select(
+        "key",
+        F.row_number().over(in_order).alias("version"),
+        "seq",
+        "request_id",
+        F.col("w.value").alias("value"),
+        F.lead(F.lit(1)).over(in_order).isNull().alias("is_current"),
     )
 
 

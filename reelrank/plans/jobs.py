@@ -134,6 +134,11 @@ def store_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
     return st.store_rankings(tb.store_log(spark, base_dir))
 
 
+def store_key_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every accepted write of each store key with the request that made it."""
+    return st.store_key_history(_new_writes(spark, base_dir), tb.store_log(spark, base_dir))
+
+
 def batch_request_ranking(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read request lines, validate, rank, report and upsert the store.
 

@@ -3,9 +3,10 @@
 Lines are parsed with the fixed request schema, never an inferred one.
 ``from_json`` rejects broken syntax and numbers, arrays or objects of the wrong
 shape, but it quietly turns any JSON value into text when the schema says
-string, and it ignores text after the object.  So every line is also parsed
-into a VARIANT and each string field is checked to hold a JSON string (or
-null).  A line failing any check is flagged ``malformed`` and carries no values.
+string, and it tolerates single quotes and text after the object.  So every
+line is also parsed strictly, as the only element of a JSON array, and each
+string field is checked to hold a JSON string (or null).  A line failing any
+check is flagged ``malformed`` and carries no values.
 """
 
 from __future__ import annotations
@@ -21,8 +22,17 @@ _PARSE_SCHEMA = T.StructType(schemas.REQUEST.fields + [T.StructField(_CORRUPT, T
 
 REQUEST_COLUMNS = [f.name for f in schemas.REQUEST.fields]
 
-# One JSON object and nothing after it (leading and trailing blanks allowed).
-_ONE_OBJECT = r"(?s)^\s*\{.*\}\s*$"
+
+
+def one_object(text: Column) -> Column:
+    """The text as a VARIANT if it is exactly one JSON object, else NULL.
+
+    Put in brackets, a text that holds two values becomes an array of two, and
+    one that closes early or goes on after its end breaks the syntax.  An object
+    that gives a key twice is not read: it would mean two things.
+    """
+    only = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    return F.when((F.size(only) == 1) & _kind(F.get(only, 0)).startswith("OBJECT"), F.get(only, 0))
 
 
 def _kind(v: Column) -> Column:
@@ -80,7 +90,7 @@ def read_requests(lines: DataFrame) -> DataFrame:
     The strings "NaN", "Infinity" and "-Infinity" are valid watching times.
     """
     parsed = F.from_json(F.col("line"), _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    variant = F.try_parse_json(F.col("line"))
+    variant = one_object(F.col("line"))
     staged = lines.select("line_id", "line", parsed.alias("p"), variant.alias("v"))
     p = F.col("p")
     well_formed = (
@@ -88,8 +98,8 @@ def read_requests(lines: DataFrame) -> DataFrame:
         & p[_CORRUPT].isNull()
         & p["request_id"].isNotNull()
         & p["seq"].isNotNull()
-        & F.col("line").rlike(_ONE_OBJECT)
-        & (F.col("v").isNull() | F.coalesce(_strings_are_text(F.col("v")), F.lit(False)))
+        & F.col("v").isNotNull()
+        & _strings_are_text(F.col("v"))
     )
     flagged = staged.select("line_id", "p", F.coalesce(well_formed, F.lit(False)).alias("ok"))
     return flagged.select(

@@ -67,10 +67,3 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     path = table_path(base_dir, name)
     return reader.parquet(path[:-1] + "[" + path[-1] + "]")
 
-
-def folder_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """An inbox folder of Parquet files holding rows of table ``name``, as a stream."""
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)

@@ -24,6 +24,12 @@ BAD = {
     20: '{"request_id":"r3","seq":1,"movies":[{"genre":[1]}]}',
     21: '{"request_id":null,"seq":1}',
     22: '{"request_id":"r3","seq":1,"data":[{"watching_repeat":1.5}]}',
+    23: '{"request_id":"r3","seq":1} {"request_id":"r4","seq":2}',
+    24: "{'request_id':'r3','seq':1}",
+    25: '{"request_id":"r3","seq":1,"data":[{"watching_time":NaN}]}',
+    26: '{"request_id":"r3","seq":1} x}',
+    27: '{"request_id":"r3","seq":1,"user":5,"seq":1}',
+    28: '{"request_id":"r3","seq":1},{"request_id":"r4","seq":2}',
 }
 
 

@@ -63,3 +63,22 @@ def test_export_key_and_value(spark):
     row = st.export_key_value(docs).collect()[0]
     assert row["key"] == "user:None:recommendations"
     assert json.loads(row["value"]) == {"user": None, "movies": [{"id": "1", "title": "T", "genre": ["G", ""], "protagonist": "p", "director": "d"}]}
+
+
+def test_rankings_of_odd_documents(spark):
+    """Made-up values: text that is not one object gives no rows, an odd element only loses its own id."""
+    rows = [("a", '{"user":"a","movies":[{"id":"1"},7,{"id":"3"}]}'), ("b", '{"user":"b","movies":[{"id":"1"}]} x'),
+            ("c", "{'user':'c','movies':[{'id':'1'}]}"), ("d", '{"user":"d","movies":{"id":"1"}}'), ("e", None), ("f", "[]")]
+    log = spark.createDataFrame([(k, v, 1, "r") for k, v in rows], "key string, value string, seq bigint, request_id string")
+    got = sorted((r["key"], r["rank"], r["movie_id"]) for r in st.store_rankings(log).collect())
+    assert got == [("a", 1, "1"), ("a", 2, None), ("a", 3, "3")]
+
+
+def test_key_history(spark):
+    new = spark.createDataFrame(
+        [("k", "{}", 2, "b"), ("k", "{}", 1, "a"), ("m", "{}", 1, "x")], "key string, value string, seq bigint, request_id string")
+    log = spark.createDataFrame(
+        [("k", "old", 1, "a"), ("k", "old", 1, "a"), ("k", "late", 2, "a")], "key string, value string, seq bigint, request_id string")
+    got = sorted(tuple(r) for r in st.store_key_history(new, log).collect())
+    assert got == [("k", 1, 1, "a", "old", False), ("k", 2, 2, "a", "late", False), ("k", 3, 2, "b", "{}", True),
+                   ("m", 1, 1, "x", "{}", True)]
