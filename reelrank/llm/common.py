@@ -24,6 +24,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def utf8(column: str) -> Column:
     """The column's text as UTF-8 bytes; empty where it is null."""
     return F.coalesce(F.col(column).cast("binary"), F.lit("").cast("binary"))

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import components, saved, utf8
+from reelrank.llm.common import components, free_name, saved, utf8
 
 BITS = 64
 BUCKET = 48  # fingerprints compared pair by pair in one bucket; larger buckets are linked through middles
@@ -38,13 +38,13 @@ def fingerprint(text: bytes, shingle: int = 3) -> int:
     return int(np.packbits(counts * 2 > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def with_fingerprint(docs: DataFrame, column: str = "text", shingle: int = 3) -> DataFrame:
-    """Add ``fp``, the fingerprint's 64 bits as a signed long, to every row; null text counts as empty."""
+def with_fingerprint(docs: DataFrame, column: str = "text", shingle: int = 3, into: str = "fp") -> DataFrame:
+    """Add column ``into``, the fingerprint's 64 bits as a signed long, to every row; null text counts as empty."""
     @F.pandas_udf("long")
     def fp(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(bytes(t), shingle) for t in texts], dtype=np.uint64).view(np.int64))
 
-    return docs.withColumn("fp", fp(utf8(column)))
+    return docs.withColumn(into, fp(utf8(column)))
 
 
 def _bit(column: str, b: int):
@@ -203,6 +203,7 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", column: str
     kept = saved(kept, "kept-ids")
     once = docs.join(kept.where("copies_ = 1").select(id_column).hint("merge"), id_column, "left_semi")
     repeated = docs.join(kept.where("copies_ > 1").select(id_column).hint("merge"), id_column, "left_semi").dropDuplicates([id_column])
-    nameless = with_fingerprint(docs.where(F.col(id_column).isNull()), column, shingle).join(
-        marked.where("component_id is null").select("fp", "root").distinct(), "fp").dropDuplicates(["root"])
+    own, root = free_name(docs, "fp"), free_name(docs, "root")
+    groups = marked.where("component_id is null").select(F.col("fp").alias(own), F.col("root").alias(root)).distinct()
+    nameless = with_fingerprint(docs.where(F.col(id_column).isNull()), column, shingle, own).join(groups, own).dropDuplicates([root])
     return once.union(repeated.select(docs.columns)).union(nameless.select(docs.columns))

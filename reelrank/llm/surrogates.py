@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.llm.common import free_name
+
 # Letters that may stand for each other: vowels and consonants by script and accent, and digits.
 ALPHABETS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóú", "àèìòù", "âêîôû", "äëïöü", "0123456789",
              "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
@@ -158,8 +160,8 @@ def replace(text: str, key: bytes) -> tuple[str, int]:
 DIGIT = re.compile("[0-9]")
 
 
-def with_surrogates(docs: DataFrame, key: bytes, column: str = "text") -> DataFrame:
-    """``docs`` with entities in ``column`` replaced and their number in ``n_replaced``.
+def with_surrogates(docs: DataFrame, key: bytes, column: str = "text", into: str = "n_replaced") -> DataFrame:
+    """``docs`` with entities in ``column`` replaced and their number in column ``into``.
 
     Null texts stay null and texts without entities stay as they are.  Keep
     ``key`` secret (up to 64 bytes): who has it can tell which surrogate stands for what.
@@ -169,5 +171,6 @@ def with_surrogates(docs: DataFrame, key: bytes, column: str = "text") -> DataFr
         done = [(None, 0) if t is None else replace(t, key) for t in texts]
         return pd.DataFrame(done, columns=["text", "n"])
 
-    done = docs.withColumn("replaced_", run(F.col(column)))
-    return done.withColumns({column: F.col("replaced_.text"), "n_replaced": F.col("replaced_.n")}).drop("replaced_")
+    both = free_name(docs, "replaced")
+    done = docs.withColumn(both, run(F.col(column)))
+    return done.withColumns({column: F.col(both)["text"], into: F.col(both)["n"]}).drop(both)

@@ -143,8 +143,8 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 2500) -> Model:
                  math.sqrt(known_as[0] / used[0] / (known_as[1] / used[1])))
 
 
-def score(docs: DataFrame, model: Model, column: str = "text") -> DataFrame:
-    """Add ``toxicity`` (0 to 1) to every row; null and empty texts get the score of a text without windows.
+def score(docs: DataFrame, model: Model, column: str = "text", into: str = "toxicity") -> DataFrame:
+    """Add column ``into`` (0 to 1) to every row; null and empty texts get the score of a text without windows.
 
     With no labelled texts of both classes to learn from, every score is low.
     """
@@ -155,4 +155,4 @@ def score(docs: DataFrame, model: Model, column: str = "text") -> DataFrame:
         raw = [float(np.dot(w, _features(bytes(t), *compressors))) for t in texts]
         return pd.Series(1 / (1 + np.exp(-np.clip(raw, -30, 30))), dtype=float)
 
-    return docs.withColumn("toxicity", toxicity(utf8(column)))
+    return docs.withColumn(into, toxicity(utf8(column)))
