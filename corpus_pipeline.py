@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm import decontamination, near_duplicates, packing, surrogates, toxicity
-from reelrank.llm.common import read, saved
+from reelrank.llm.common import free_name, read, saved
 from reelrank.llm.queries import surrogate_key, vocabulary
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity, learned from the labels, is under 0.7."""
     model = toxicity.fit(docs, read(spark, sf_dir, "labels"))
-    return toxicity.score(docs, model).where("toxicity < 0.7").select(docs.columns)
+    score = free_name(docs, "toxicity")
+    return toxicity.score(docs, model, into=score).where(F.col(score) < 0.7).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, personal data replaced by surrogates and ``n_chars`` counted anew."""
-    done = surrogates.with_surrogates(docs, surrogate_key(spark))
+    done = surrogates.with_surrogates(docs, surrogate_key(spark), into=free_name(docs, "n_replaced"))
     return done.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
