@@ -8,12 +8,11 @@ candidate attribute, scoring and ranking need **no shuffle at all**; a job over
 billions of requests is a single narrow stage.  Long-form outputs are produced
 by exploding the per-row arrays at the end.
 
-Per request, the profile is built once as a map (distinct attributes by a
-hash-based distinct, one ordered sum per attribute) and every candidate
-attribute is a map lookup, so the cost is O(distinct attributes x credits +
-candidate slots x profile size) in native comparisons, bounded by the size of
-one request message.  Every array that the per-row loops read is bound once per
-row and read as a lambda variable, never recomputed per loop step.
+Credits and candidate attributes are sorted together by attribute, so each
+candidate attribute stands beside the credits it is scored by: a request costs
+one sort of its own entries, not a comparison of each with each.  Every array
+that the per-row loops read is bound once per row and read as a lambda
+variable, never recomputed per loop step.
 """
 
 from __future__ import annotations
@@ -195,53 +194,45 @@ def _let(value: Column, body) -> Column:
     return F.aggregate(F.array(F.lit(0)), value, lambda acc, _: acc, body)
 
 
-def profile_arrays(credits: Column, prior: Column | None = None) -> Column:
-    """struct<k, v>: a row's distinct attributes and the affinity of each.
+def _credit_entries(prior: Column | None) -> Column:
+    """array<struct<a, i, x, pos, slot>>: the prior's entries and the history's credits, in the order they add up."""
 
-    ``credits`` (array<struct<attribute, weight>>) must be a lambda variable
-    or a plain column; ``prior`` an optional array<struct<attribute, affinity>>
-    column.  All entries are sorted by attribute, so that each attribute's are
-    neighbours and every entry is added once, however many there are; each sum
-    starts from the prior and adds credits in order, as a running profile would.
-    """
-    entries = F.transform(credits, lambda c, i: F.struct(c["attribute"].alias("a"), (i + 1).alias("i"), c["weight"].alias("x")))
-    if prior is not None:
-        earlier = F.transform(
-            prior, lambda p, i: F.struct(p["attribute"].alias("a"), (i - F.size(prior)).alias("i"), p["affinity"].alias("x")))
-        entries = F.concat(earlier, entries)
+    def entry(attribute: Column, i: Column, amount: Column) -> Column:
+        none = F.lit(None).cast("int")
+        return F.struct(attribute.alias("a"), i.alias("i"), amount.alias("x"), none.alias("pos"), none.alias("slot"))
 
-    def summed(rows: Column, starts: Column) -> Column:
-        def total(start: Column, n: Column) -> Column:
-            end = F.coalesce(F.get(starts, n + 1), F.size(rows))
-            return F.aggregate(F.slice(rows, start + 1, end - start), F.lit(0.0), lambda s, r: s + r["x"])
+    credits = F.transform(contributions(F.col("data")), lambda c, i: entry(c["attribute"], i, c["weight"]))
+    if prior is None:
+        return credits
+    return F.concat(F.transform(prior, lambda p, i: entry(p["attribute"], i - F.size(prior), p["affinity"])), credits)
 
-        return F.struct(F.transform(starts, lambda i: F.get(rows, i)["a"]).alias("k"), F.transform(starts, total).alias("v"))
+
+def _per_attribute(entries: Column, body) -> Column:
+    """``body(entries of one attribute, their sum)`` for each distinct attribute of the row.
+
+    Sorting makes each attribute's entries neighbours, so every entry is
+    visited once, however many there are; within an attribute they are added
+    in order, as a running profile would.
+    """
 
     def first_of_each(rows: Column) -> Column:
         marked = F.transform(rows, lambda r, i: F.when((i == 0) | (F.get(rows, i - 1)["a"] != r["a"]), i))
         return F.filter(marked, lambda i: i.isNotNull())
 
-    return _let(F.sort_array(entries), lambda rows: _let(first_of_each(rows), lambda starts: summed(rows, starts)))
-
-
-def _with_profile(prior: Column | None, body) -> Column:
-    """Build the row's profile as a map once and pass it to ``body``."""
-    return _let(
-        contributions(F.col("data")),
-        lambda credits: _let(profile_arrays(credits, prior), lambda pa: body(F.map_from_arrays(pa["k"], pa["v"]))),
-    )
+    def each(rows: Column, starts: Column) -> Column:
+        def one(start: Column, n: Column) -> Column:
+            end = F.coalesce(F.get(starts, n + 1), F.size(rows))
+            return _let(F.slice(rows, start + 1, end - start), lambda own: _let(
+                F.aggregate(own, F.lit(0.0), lambda s, r: s + r["x"]), lambda total: body(own, total)))
 
+        return F.transform(starts, one)
 
-def _affinity(profile: Column, attribute: Column) -> Column:
-    """An attribute's affinity in a profile map; a miss counts 0."""
-    return F.coalesce(F.try_element_at(profile, attribute), F.lit(0.0))
+    return _let(F.sort_array(entries), lambda rows: _let(first_of_each(rows), lambda starts: each(rows, starts)))
 
 
 def _profile_rows(frame: DataFrame, prior: Column | None) -> DataFrame:
-    entries = _let(
-        contributions(F.col("data")),
-        lambda credits: _let(profile_arrays(credits, prior), lambda pa: F.arrays_zip(pa["k"].alias("attribute"), pa["v"].alias("affinity"))),
-    )
+    entries = _per_attribute(
+        _credit_entries(prior), lambda own, total: F.struct(F.get(own, F.lit(0))["a"].alias("attribute"), total.alias("affinity")))
     return frame.select("request_id", F.inline(entries)).select("request_id", "attribute", "affinity")
 
 
@@ -310,57 +301,57 @@ def candidate_attributes(requests: DataFrame) -> DataFrame:
     )
 
 
-def _slot_affinities(prior: Column | None) -> Column:
-    """array<struct<pos, slot, attribute, affinity>> for every candidate attribute."""
-    return _with_profile(
-        prior,
-        lambda profile: F.transform(
-            _candidate_slots(F.col("movies")),
-            lambda s: F.struct(s["pos"].alias("pos"), s["slot"].alias("slot"), s["attribute"].alias("attribute"),
-                               _affinity(profile, s["attribute"]).alias("affinity")),
-        ),
-    )
+def _slot_affinities(prior: Column | None, movies: Column) -> Column:
+    """array<struct<pos, slot, attribute, affinity>> for every candidate attribute, in order; a miss counts 0.
+
+    Candidate attributes are sorted in among the credits, adding nothing, and
+    so meet the sum of their attribute without a search.
+    """
+    last = F.lit(2**31 - 1)
+    wanted = F.transform(_candidate_slots(movies), lambda s: F.struct(
+        s["attribute"].alias("a"), last.alias("i"), F.lit(0.0).alias("x"), s["pos"].alias("pos"), s["slot"].alias("slot")))
+    found = _per_attribute(
+        F.concat(_credit_entries(prior), wanted),
+        lambda own, total: F.transform(F.filter(own, lambda r: r["pos"].isNotNull()), lambda r: F.struct(
+            r["pos"].alias("pos"), r["slot"].alias("slot"), r["a"].alias("attribute"), total.alias("affinity"))))
+    return F.sort_array(F.flatten(found))
 
 
 def affinity_lookup(requests: DataFrame) -> DataFrame:
     """(request_id, pos, slot, attribute, affinity): each candidate attribute's affinity, misses 0."""
-    return valid_requests(requests).select("request_id", F.inline(_slot_affinities(None))).select(
+    return valid_requests(requests).select("request_id", F.inline(_slot_affinities(None, F.col("movies")))).select(
         "request_id", "pos", "slot", "attribute", "affinity"
     )
 
 
+def _scores(prior: Column | None, movies: Column) -> Column:
+    """array<double>: each candidate's score, the sum of its attributes' affinities in slot order."""
+
+    def summed(slots: Column, starts: Column) -> Column:
+        def one(start: Column, pos: Column) -> Column:
+            end = F.coalesce(F.get(starts, pos + 1), F.size(slots))
+            return F.aggregate(F.slice(slots, start + 1, end - start), F.lit(0.0), lambda s, r: s + r["affinity"])
+
+        return F.transform(starts, one)
+
+    def first_slots(slots: Column) -> Column:
+        return F.filter(F.transform(slots, lambda r, i: F.when(r["slot"] == 0, i)), lambda i: i.isNotNull())
+
+    return _let(_slot_affinities(prior, movies), lambda slots: _let(first_slots(slots), lambda starts: summed(slots, starts)))
+
+
 def _ranked(prior: Column | None, scale: int) -> Column:
     """array<struct<key, pos, score, movie>> sorted into rank order.
 
-    A candidate's score sums its attributes' affinities in slot order, each
-    looked up in the row's profile map.  Order is by score rounded to
-    ``scale`` places, highest first, then position.
+    Order is by score rounded to ``scale`` places, highest first, then position.
     """
 
-    def score_all(profile: Column) -> Column:
-        return F.transform(
-            F.col("movies"),
-            lambda m, i: F.struct(
-                F.aggregate(
-                    attribute_list(m["genre"], m["protagonist"], m["director"]),
-                    F.lit(0.0),
-                    lambda s, a: s + _affinity(profile, a),
-                ).alias("score"),
-                i.alias("pos"),
-                m.alias("movie"),
-            ),
-        )
-
-    def order(scored: Column) -> Column:
-        return F.sort_array(
-            F.transform(
-                scored,
-                lambda c: F.struct(order_key(c["score"], scale).alias("key"), c["pos"].alias("pos"),
-                                   c["score"].alias("score"), c["movie"].alias("movie")),
-            )
-        )
+    def order(movies: Column, scores: Column) -> Column:
+        rows = F.transform(scores, lambda s, i: F.struct(order_key(s, scale).alias("key"), i.alias("pos"), s.alias("score")))
+        return F.transform(F.sort_array(rows), lambda r: F.struct(
+            r["key"].alias("key"), r["pos"].alias("pos"), r["score"].alias("score"), F.get(movies, r["pos"]).alias("movie")))
 
-    return _with_profile(prior, lambda profile: _let(score_all(profile), order))
+    return _let(F.col("movies"), lambda movies: _let(_scores(prior, movies), lambda scores: order(movies, scores)))
 
 
 def ranked_candidates(requests: DataFrame, prior: DataFrame | None = None, scale: int = 6) -> DataFrame:
@@ -384,7 +375,7 @@ def ranked_candidates(requests: DataFrame, prior: DataFrame | None = None, scale
 
 def candidate_scores(requests: DataFrame) -> DataFrame:
     """(request_id, pos, score): each candidate's score against its request's profile."""
-    return ranked_candidates(requests).select("request_id", "pos", "score")
+    return valid_requests(requests).select("request_id", F.posexplode(_scores(None, F.col("movies"))).alias("pos", "score"))
 
 
 def rank_candidates(requests: DataFrame, scale: int = 6) -> DataFrame:
@@ -433,7 +424,6 @@ __all__ = [
     "reject_reason_counts",
     "request_status",
     "requests_to_history",
-    "profile_arrays",
     "unnest_history",
     "valid_requests",
     "validate_requests",
