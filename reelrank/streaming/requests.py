@@ -5,10 +5,10 @@ batch operators.  Clients may resend a request id; the line with the greatest
 line_id decides the request's outcome and its store write, even when a retry
 arrives in a later micro-batch.
 
-* Outcome counts keep, per request id, the line that currently decides it in
-  the checkpointed state store (``applyInPandasWithState``) and emit count
-  changes only when that line changes, so the running totals never
-  double-count a retried or replayed line.
+* Outcome counts keep, per request id, the outcome of its greatest line_id in
+  the checkpointed state store; malformed lines, which have no id, are counted
+  in one sum.  Counts are taken over the current outcomes, so a retried or
+  replayed line never counts twice.
 * The request job logs, per micro-batch, the malformed lines, one status row
   and one store write per request, and the re-resolved rows of just the keys
   the batch affected; the current store is the latest of those per key over
@@ -18,92 +18,61 @@ arrives in a later micro-batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelrank.operators import requests as req
 from reelrank.operators import store as st
 from reelrank.sources import request_lines as rl
-from reelrank.streaming.common import latest_per_key, read_batches, run_until_caught_up, write_batch
+from reelrank.streaming.common import UpdateLog, latest_per_key, run_until_caught_up, write_batch
 
 MALFORMED = "malformed"
-COUNT_ROWS = "outcome STRING, delta BIGINT"
+OUTCOME_ROWS = "malformed BOOLEAN, request_id STRING, lines BIGINT, outcome STRING"
 STATUS_ROWS = "request_id STRING, line_id BIGINT, success BOOLEAN, reason STRING"
 WRITE_ROWS = "request_id STRING, line_id BIGINT, key STRING, value STRING, seq BIGINT"
+STORE_ROWS = "key STRING, value STRING, seq BIGINT, request_id STRING"
 
 
-def line_outcomes(lines: DataFrame) -> DataFrame:
-    """(malformed, key, line_id, outcome) per line: the reject reason, 'ok' or 'malformed'.
+def outcome_log(root: str) -> UpdateLog:
+    return UpdateLog(root.rstrip("/"), OUTCOME_ROWS, ("malformed", "request_id"))
 
-    A well-formed line is keyed by its request id; a malformed line has no
-    usable id and is keyed by its own line id, so every copy counts once.
-    """
+
+def status_log(root: str) -> UpdateLog:
+    return UpdateLog(root.rstrip("/") + "/status", STATUS_ROWS, ("request_id",), "line_id")
+
+
+def write_log(root: str) -> UpdateLog:
+    return UpdateLog(root.rstrip("/") + "/writes", WRITE_ROWS, ("request_id",), "line_id")
+
+
+def store_updates(root: str) -> UpdateLog:
+    return UpdateLog(root.rstrip("/") + "/store", STORE_ROWS, ("key",))
+
+
+def line_outcomes(lines: DataFrame) -> DataFrame:
+    """(malformed, request_id, line_id, outcome) per line: the reject reason, 'ok' or 'malformed', which has no id."""
     parsed = rl.read_requests(lines)
     outcome = F.when(F.col("malformed"), F.lit(MALFORMED)).otherwise(F.coalesce(req.reject_reason(), F.lit("ok")))
-    key = F.when(F.col("malformed"), F.col("line_id").cast("string")).otherwise(F.col("request_id"))
-    return parsed.select("malformed", key.alias("key"), "line_id", outcome.alias("outcome"))
-
-
-def outcome_changes(lines: DataFrame) -> DataFrame:
-    """Streaming (outcome, delta) rows: +1 for a key's new outcome, -1 for the one it replaces."""
-
-    # Defined here so that it is shipped to the Python workers by value: they
-    # need pandas, not this package.
-    def track(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Emit count changes when the line deciding a key's outcome changes."""
-        prev = state.get if state.exists else None
-        best = prev
-        for frame in frames:
-            if frame.empty:
-                continue
-            row = frame.loc[frame["line_id"].idxmax()]
-            if best is None or int(row["line_id"]) > int(best[0]):
-                best = (int(row["line_id"]), str(row["outcome"]))
-        if best is None or (prev is not None and best[0] == int(prev[0])):
-            return
-        state.update(best)
-        outcomes, deltas = [best[1]], [1]
-        if prev is not None:
-            outcomes.append(str(prev[1]))
-            deltas.append(-1)
-        yield pd.DataFrame({"outcome": outcomes, "delta": deltas})
-
-    return (
-        line_outcomes(lines)
-        .groupBy("malformed", "key")
-        .applyInPandasWithState(
-            track,
-            outputStructType=COUNT_ROWS,
-            stateStructType="line_id LONG, outcome STRING",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
+    return parsed.select("malformed", F.when(~F.col("malformed"), F.col("request_id")).alias("request_id"), "line_id",
+                         outcome.alias("outcome"))
 
 
-def start_reject_count_stream(lines: DataFrame, sink: str, checkpoint: str):
-    """Run the outcome-count stream until caught up; per-batch changes go to ``sink``."""
+def current_outcomes(lines: DataFrame) -> DataFrame:
+    """(malformed, request_id, lines, outcome): each request id's lines so far and the outcome of the latest."""
+    return line_outcomes(lines).groupBy("malformed", "request_id").agg(
+        F.count("*").alias("lines"), F.max_by("outcome", "line_id").alias("outcome"))
 
-    def on_batch(frame: DataFrame, batch_id: int) -> None:
-        write_batch(frame.groupBy("outcome").agg(F.sum("delta").alias("delta")), sink, batch_id)
 
-    writer = outcome_changes(lines).writeStream.outputMode("append").foreachBatch(on_batch)
+def start_reject_count_stream(lines: DataFrame, sink: str, checkpoint: str):
+    """Run the outcome-count stream until caught up; changed outcomes go to ``sink``."""
+    writer = current_outcomes(lines).writeStream.outputMode("update").foreachBatch(outcome_log(sink).add)
     return run_until_caught_up(writer, checkpoint)
 
 
 def current_counts(spark: SparkSession, sink: str) -> DataFrame:
     """(outcome, count): running totals, one row per outcome that occurs."""
-    deltas = read_batches(spark, sink, COUNT_ROWS)
-    return (
-        deltas.groupBy("outcome")
-        .agg(F.sum("delta").alias("count"))
-        .filter(F.col("count") > 0)
-        .select("outcome", F.col("count").cast("long").alias("count"))
-    )
+    counted = F.when(F.col("malformed"), F.col("lines")).otherwise(1)
+    return outcome_log(sink).current(spark).groupBy("outcome").agg(F.sum(counted).alias("count"))
 
 
 def resolve_store(status: DataFrame, writes: DataFrame, store_log: DataFrame) -> DataFrame:
@@ -120,12 +89,7 @@ def resolve_store(status: DataFrame, writes: DataFrame, store_log: DataFrame) ->
 
 def current_status(spark: SparkSession, root: str) -> DataFrame:
     """(request_id, success, reason): each request id's status from its latest line."""
-    status = read_batches(spark, root.rstrip("/") + "/status", STATUS_ROWS)
-    latest = status.groupBy("request_id").agg(F.max(F.struct("line_id", "success", "reason")).alias("s"))
-    return latest.select("request_id", F.col("s.success").alias("success"), F.col("s.reason").alias("reason"))
-
-
-STORE_ROWS = "key STRING, value STRING, seq BIGINT, request_id STRING"
+    return status_log(root).current(spark).select("request_id", "success", "reason")
 
 
 def store_delta(status: DataFrame, writes: DataFrame, store_log: DataFrame, affected: DataFrame) -> DataFrame:
@@ -146,7 +110,7 @@ def current_store(spark: SparkSession, root: str, store_log: DataFrame) -> DataF
     no batch touched keep their starting row; a NULL value removes the key.
     """
     start = st.store_compaction(store_log).select(*st.STORE_COLUMNS, F.lit(-1).cast("bigint").alias("batch_id"))
-    deltas = read_batches(spark, root.rstrip("/") + "/store", STORE_ROWS)
+    deltas = store_updates(root).current(spark)
     latest = latest_per_key(start.unionByName(deltas), ["key"])
     return latest.filter(F.col("value").isNotNull()).select(*st.STORE_COLUMNS)
 
@@ -169,16 +133,15 @@ def start_request_stream(lines: DataFrame, store_log: DataFrame, root: str, chec
         write_batch(parsed.filter(F.col("malformed")).select("line_id", F.lit(MALFORMED).alias("reason")), f"{base}/quarantine", batch_id)
         requests = rl.latest_lines(parsed.filter(~F.col("malformed")).drop("malformed")).persist()
         status = requests.select("request_id", "line_id", req.reject_reason().isNull().alias("success"), req.reject_reason().alias("reason"))
-        write_batch(status, f"{base}/status", batch_id)
+        status_log(base).add(status, batch_id)
         docs = req.recommendation_documents(requests)
         line_ids = requests.select("request_id", "line_id")
         writes = st.export_key_value(docs).join(line_ids, "request_id").select("request_id", "line_id", "key", "value", "seq")
-        write_batch(writes, f"{base}/writes", batch_id)
-        logged_status = read_batches(spark, f"{base}/status", STATUS_ROWS, up_to=batch_id)
-        logged_writes = read_batches(spark, f"{base}/writes", WRITE_ROWS, up_to=batch_id)
-        resent = logged_writes.filter(F.col("batch_id") < batch_id).join(line_ids.select("request_id"), "request_id", "left_semi")
+        write_log(base).add(writes, batch_id)
+        latest_status, latest_writes = status_log(base).current(spark, batch_id), write_log(base).current(spark, batch_id)
+        resent = write_log(base).current(spark, batch_id - 1).join(line_ids.select("request_id"), "request_id", "left_semi")
         affected = writes.select("key").unionByName(resent.select("key"))
-        write_batch(store_delta(logged_status, logged_writes, store_log, affected), f"{base}/store", batch_id)
+        store_updates(base).add(store_delta(latest_status, latest_writes, store_log, affected), batch_id)
         requests.unpersist()
         parsed.unpersist()
 
@@ -188,12 +151,11 @@ def start_request_stream(lines: DataFrame, store_log: DataFrame, root: str, chec
 
 __all__ = [
     "current_counts",
+    "current_outcomes",
     "current_status",
     "current_store",
-    "latest_per_key",
     "store_delta",
     "line_outcomes",
-    "outcome_changes",
     "resolve_store",
     "start_reject_count_stream",
     "start_request_stream",

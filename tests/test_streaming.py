@@ -17,6 +17,8 @@ from reelrank.operators import history as hist
 from reelrank.plans import jobs, streams
 from reelrank.sources import request_lines as rl
 from reelrank.operators import requests as req
+from reelrank.streaming import profiles as sp
+from reelrank.streaming import requests as sr
 from tests.compare import assert_same_rows
 
 T0 = dt.datetime(2026, 1, 5, 12, 0)
@@ -73,9 +75,12 @@ def test_replayed_copies_count_each_time(spark, tables, scratch):
     assert_same_rows(got.collect(), want.collect())
 
 
-def test_daily_weights_sum_to_profiles(spark, tables, scratch):
-    _feed_history(spark, tables, [(0, 30), (30, 30)])
-    daily = streams.daily_attribute_weights(spark, tables, os.path.join(scratch, "out"), max_files_per_trigger=1)
+def test_daily_weights_sum_to_profiles_after_a_restart(spark, tables, scratch):
+    out = os.path.join(scratch, "out")
+    _feed_history(spark, tables, [(0, 30)])
+    streams.daily_attribute_weights(spark, tables, out, max_files_per_trigger=1)
+    _feed_history(spark, tables, [(30, 30)])
+    daily = streams.daily_attribute_weights(spark, tables, out, max_files_per_trigger=1)
     summed = daily.groupBy("user", "attribute").agg(F.sum("weight").alias("affinity"))
     timed = spark.read.parquet(os.path.join(tables, "watch_history.parquet")).filter("watched_at is not null")
     assert_same_rows(summed.collect(), hist.user_profiles(timed).collect())
@@ -137,6 +142,8 @@ def test_stream_store_equals_batch_job(spark, tables, scratch):
     assert_same_rows(got.select(*cols).collect(), want.select(*cols).collect())
     keys = {r["key"]: r["request_id"] for r in got.collect()}
     assert keys == {"user:u1:recommendations": "r4", "user:u3:recommendations": "r3"}
+    status = spark.read.parquet(os.path.join(scratch, "batch", "status"))
+    assert_same_rows(sr.current_status(spark, out).collect(), status.select("request_id", "success", "reason").collect())
 
 
 def test_batch_job_writes_status_and_quarantine(spark, tables, scratch):
@@ -193,3 +200,37 @@ def test_older_seq_in_a_later_batch_does_not_win(spark, tables, scratch):
     _feed_lines(spark, tables, [[(1, _line("late", 20, "u5"))], [(2, _line("early", 15, "u5"))]])
     got = {r["key"]: (r["request_id"], r["seq"]) for r in streams.stream_recommendations(spark, tables, out, max_files_per_trigger=1).collect()}
     assert got["user:u5:recommendations"] == ("late", 20)
+
+
+def test_compaction_changes_no_profile(spark, tables, scratch):
+    out = os.path.join(scratch, "out")
+    _feed_history(spark, tables, [(0, 20), (20, 20)])
+    streams.stream_profile_compaction(spark, tables, out, max_files_per_trigger=1)
+    log = sp.profile_log(f"{out}/profiles")
+    assert log.newest_version(spark)[0] == 1
+    log.compact(spark)
+    assert os.listdir(f"{out}/profiles/versions") == ["batch_id=1"]
+    assert len(os.listdir(f"{out}/profiles/versions/batch_id=1")) == 1
+
+    _feed_history(spark, tables, [(40, 25)])
+    streams.stream_affinity(spark, tables, out, max_files_per_trigger=1)
+    want = hist.user_profiles(spark.read.parquet(os.path.join(tables, "watch_history.parquet"))).collect()
+    assert log.newest_version(spark)[0] == 1
+    assert_same_rows(sp.current_profiles(spark, f"{out}/profiles").collect(), want)
+
+    # A version that was written but never completed is not read.
+    spark.createDataFrame([("u1", "A", 99.0, 2)], f"{sp.PROFILE_ROWS}, batch_id BIGINT").write.parquet(
+        f"{out}/profiles/versions/batch_id=2/attempt=0")
+    assert_same_rows(sp.current_profiles(spark, f"{out}/profiles").collect(), want)
+    _forget_last_commit(os.path.join(out, "checkpoint"))
+    assert_same_rows(streams.stream_profile_compaction(spark, tables, out, max_files_per_trigger=1).collect(), want)
+
+
+def test_logs_compacted_at_every_batch_give_the_same_store(spark, tables, scratch, monkeypatch):
+    monkeypatch.setattr("reelrank.streaming.common.UpdateLog.add.__defaults__", (1,))
+    out = os.path.join(scratch, "out")
+    _feed_lines(spark, tables, LINES)
+    got = streams.stream_recommendations(spark, tables, out, max_files_per_trigger=1)
+    want = jobs.batch_request_ranking(spark, tables, os.path.join(scratch, "batch"))
+    cols = ["key", "value", "seq", "request_id"]
+    assert_same_rows(got.select(*cols).collect(), want.select(*cols).collect())
