@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import catalog as cat
+from reelrank.operators import evaluation as ev
 from reelrank.operators import history as hist
 from reelrank.operators import requests as req
 from reelrank.operators import store as st
@@ -265,3 +266,17 @@ def approx_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def weekly_catalog_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
     return wk.weekly_catalog_rankings(*_catalog_inputs(spark, base_dir))
+
+
+# ---------------------------------------------------------------------------
+# Evaluation
+
+
+def viewing_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each viewing event with the stored ranking its user had then, and the movie's rank in it."""
+    return ev.viewing_attribution(tb.watch_history(spark, base_dir), tb.store_log(spark, base_dir))
+
+
+def weekly_ranking_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per week, how well catalog rankings from earlier viewing foretold what was watched."""
+    return ev.weekly_ranking_backtest(*_catalog_inputs(spark, base_dir))
