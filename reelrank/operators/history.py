@@ -53,14 +53,15 @@ def history_credits(history: DataFrame, *extra: str) -> DataFrame:
     """(user, attribute, weight, *extra): one row per credit of each kept row.
 
     NULL users become ''.  Repeated rows and repeated genres credit each time.
+    The weight is computed once per event, before its attributes are exploded.
     """
-    kept = kept_history(history)
-    return kept.select(
+    weighted = kept_history(history).select(
         user_key(F.col("user")).alias("user"),
         *extra,
         interaction_weight(F.col("watching_repeat"), F.col("watching_time")).alias("weight"),
-        F.explode(attribute_list(F.col("genre"), F.col("protagonist"), F.col("director"))).alias("attribute"),
-    ).select("user", "attribute", "weight", *extra)
+        attribute_list(F.col("genre"), F.col("protagonist"), F.col("director")).alias("attributes"),
+    )
+    return weighted.select("user", F.explode("attributes").alias("attribute"), "weight", *extra)
 
 
 def user_profiles(history: DataFrame) -> DataFrame:
