@@ -14,6 +14,7 @@ import pytest
 from reelrank.operators import catalog as cat
 from reelrank.operators import history as hist
 from reelrank.operators import weekly as wk
+from tests.compare import assert_same_rows
 
 T0 = dt.datetime(2026, 1, 5, 12, 0, tzinfo=dt.timezone.utc)
 NAN, INF = float("nan"), float("inf")
@@ -214,3 +215,30 @@ def test_weekly_catalog_rankings_use_earlier_weeks_only(frames):
     u1 = sorted((r["rank"], r["pos"]) for r in got if r["user"] == "u1")
     # before week 1, u1 has Action/SciFi/Dee 4, Ana 4 and the prior Drama 3
     assert u1[0] == (1, 0)
+
+
+def test_weekly_catalog_rankings_equal_a_plain_loop(frames):
+    history, prior, catalog = frames
+    kept = [r for r in history.collect() if r["watched_at"] is not None and not (
+        r["watching_time"] is not None and (r["watching_time"] != r["watching_time"] or abs(r["watching_time"]) == float("inf")))]
+    weeks = {r["event_id"]: r["week"] for r in history.filter("watched_at is not null").select(
+        "event_id", wk.week_of(history["watched_at"]).alias("week")).collect()}
+    movies = [m for m in catalog.collect() if m["genre"] and m["protagonist"] and m["director"]]
+    want = []
+    for user in {r["user"] or "" for r in kept}:
+        own = [r for r in kept if (r["user"] or "") == user]
+        for week in sorted({weeks[r["event_id"]] for r in own})[1:]:
+            profile = {}
+            for p in prior.collect():
+                if p["user"] == user:
+                    profile[p["attribute"]] = profile.get(p["attribute"], 0) + (p["affinity"] or 0)
+            for r in own:
+                if weeks[r["event_id"]] < week:
+                    weight = (r["watching_repeat"] or 1) * (r["watching_time"] or 0) / 60
+                    for a in [*(r["genre"] or []), r["protagonist"], r["director"]]:
+                        profile[a or ""] = profile.get(a or "", 0) + weight
+            scores = [(-round(sum(profile.get(a or "", 0) for a in [*m["genre"], m["protagonist"], m["director"]]), 6), m["pos"], m["id"])
+                      for m in movies]
+            want += [(user, week, i + 1, pos, movie, -score) for i, (score, pos, movie) in enumerate(sorted(scores)[:3])]
+    assert want
+    assert_same_rows(wk.weekly_catalog_rankings(history, catalog, prior, n=3).collect(), want)
