@@ -246,3 +246,19 @@ def test_toxicity_on_held_out_texts(spark, docs, no_docs):
     scored = toxicity.score(docs, model)
     assert scored.count() == docs.count() and scored.where(F.col("toxicity").isNull() | (F.col("toxicity") > 1)).count() == 0
     assert toxicity.score(no_docs, toxicity.fit(no_docs, known.select("doc_id", "toxic"))).count() == 0
+
+
+def test_toxic_stems_that_ordinary_texts_use_now_and_then():
+    """The stem is made up; toxic texts hold it in a tenth of their words, one in five of the others once."""
+    rng = random.Random(10)
+    examples = []
+    for i in range(900):
+        toxic = i % 4 == 0
+        words = _text(rng, 120).split()
+        for _ in range(12 if toxic else i % 5 == 0):
+            words[rng.randrange(120)] = rng.choice(WORDS) + "grobzak" + rng.choice(WORDS)
+        examples.append((" ".join(words).encode(), int(toxic)))
+    model = toxicity.train(examples[:600])
+    compressors = toxicity._compressors(model)
+    flagged = [np.dot(model.weights, toxicity._features(t, *compressors)) > 0 for t, _ in examples[600:]]
+    assert sum(f == bool(y) for f, (_, y) in zip(flagged, examples[600:])) >= 0.97 * 300
