@@ -17,10 +17,11 @@ from reelrank.llm.common import saved
 
 SPACE = r"[ \t\n\x0B\f\r]+"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-# Each measure with its least meaningful distance: closer to the quartiles than that is never unusual.
-MEASURES = {"word_length": 3.0, "symbols": 0.5, "dup_lines": 0.5, "repeats": 0.5}
+# Each measure with the outer quantile that its limits are read from, and its least meaningful distance: closer to that
+# quantile is never unusual.  Junk may fill a tenth of a group with symbols or odd words, but repeats are rare in all texts.
+MEASURES = {"word_length": (0.9, 0.3), "symbols": (0.85, 0.1), "dup_lines": (0.95, 0.1), "repeats": (0.95, 0.05)}
 ACCURACY = 0.01
-FENCE = 4.0  # how many interquartile ranges beyond the quartiles still count as usual
+FENCE = 2.0  # how many times its distance from the median a text may lie beyond the outer quantile
 LEAST_GROUP = 100  # smaller groups use their language's sketch
 
 
@@ -86,7 +87,7 @@ def sketch(measured: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def limits(sketches: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key: ``size`` and a map ``limits`` from measure to its usual range, read from the quartiles."""
+    """Per key: ``size`` and a map ``limits`` from measure to its usual range, read from outer quantiles."""
     from pyspark.sql import Window
 
     width = F.log(F.lit((1 + ACCURACY) / (1 - ACCURACY)))
@@ -94,14 +95,19 @@ def limits(sketches: DataFrame, keys: list[str]) -> DataFrame:
     ranked = sketches.withColumns({"upto": F.sum("n").over(of.orderBy("bucket")), "size": F.sum("n").over(of)})
     value = F.expm1((F.col("bucket") + 0.5) * width) / 100
 
-    def quantile(q: float) -> Column:
+    def of_measure(k: int) -> Column:
+        return F.create_map(*(x for name, s in MEASURES.items() for x in (F.lit(name), F.lit(s[k]))))[F.col("measure")]
+
+    def quantile(q: Column) -> Column:
         return F.min(F.when(F.col("upto") >= q * F.col("size"), value))
 
-    slack = F.create_map(*(x for name, s in MEASURES.items() for x in (F.lit(name), F.lit(s))))[F.col("measure")]
-    quartiles = ranked.groupBy(*keys, "measure").agg(F.max("size").alias("size"), quantile(0.25).alias("a"), quantile(0.75).alias("b"))
-    reach = F.greatest(FENCE * (F.col("b") - F.col("a")), slack)
-    return quartiles.groupBy(*keys).agg(F.max("size").alias("size"), F.map_from_entries(F.collect_list(F.struct(
-        "measure", F.struct((F.col("a") - reach).alias("low"), (F.col("b") + reach).alias("high"))))).alias("limits"))
+    outer, slack = of_measure(0), of_measure(1)
+    quantiles = ranked.groupBy(*keys, "measure").agg(
+        F.max("size").alias("size"), quantile(1 - outer).alias("a"), quantile(F.lit(0.5)).alias("m"), quantile(outer).alias("b"))
+    low = F.col("a") - F.greatest(FENCE * (F.col("m") - F.col("a")), slack)
+    high = F.col("b") + F.greatest(FENCE * (F.col("b") - F.col("m")), slack)
+    return quantiles.groupBy(*keys).agg(F.max("size").alias("size"), F.map_from_entries(F.collect_list(F.struct(
+        "measure", F.struct(low.alias("low"), high.alias("high"))))).alias("limits"))
 
 
 def judge(docs: DataFrame, id_column: str = "doc_id", column: str = "text") -> DataFrame:

@@ -134,6 +134,21 @@ def test_unusual_texts_fail_their_groups_limits(spark):
     assert kept == set(range(120))
 
 
+def test_each_measure_can_reject_a_text(spark):
+    """Texts with few symbols, longer words, a repeated line or a repeated passage; another source uses symbols throughout."""
+    rng = random.Random(11)
+    lines = [["".join(rng.choices("abcdefghijklmnop", k=rng.randint(4, 6))) for _ in range(200)] for _ in range(240)]
+    rows = [(i, " ".join(w), "xx", "s", 1, "") for i, w in enumerate(lines[:120])]
+    rows += [(i, " ".join(w[:100]) + " |" * rng.randint(10, 60), "xx", "tables", 1, "") for i, w in enumerate(lines[120:], 120)]
+    w = lines[0]
+    odd = {"symbols": " ".join(w).replace(" ", " | ", 50), "word_length": " ".join(x + "qr" for x in w),
+           "dup_lines": "\n".join([*w, *w[:4]]), "repeats": " ".join(w + w[:40])}
+    rows += [(500 + i, t, "xx", "s", 1, "") for i, t in enumerate(odd.values())]
+    kept = {r.doc_id for r in quality.judge(spark.createDataFrame(rows, DOCS)).where("kept").collect()}
+    assert not kept & set(range(500, 504)) and len(kept & set(range(120))) == 120
+    assert len(kept & {r[0] for r in rows if r[3] == "tables" and r[1].count("|") < 50}) >= 60
+
+
 def test_benchmark_items_found_exactly_and_edited(spark, docs, no_docs):
     rng = random.Random(6)
     items = [(i, _text(rng, 25)) for i in range(20)] + [(98, None), (99, "")]
