@@ -1,7 +1,7 @@
 """Personal data replaced by surrogates of the same type and form.
 
 Detected entities (mail addresses, phone and card numbers, IP addresses,
-keys, and names after a title) are replaced by a keyed permutation of all
+keys, and names that the text gives after a title) are replaced by a keyed permutation of all
 strings of the same form: letters stay vowels or consonants of their script
 and case, digits stay digits, separators stay in place, known given names stay
 given names of the same gender.  A permutation never maps two entities to one
@@ -38,7 +38,7 @@ TITLES = "Mr|Mrs|Ms|Dr|Herr|Frau|Herrn|Señor|Señora|Sr|Sra|Monsieur|Madame|Mme
 NAME = re.compile(rf"\b(?:{TITLES})\b\.? (?P<name>[^\W\d_a-zß-ÿа-яα-ω][^\W\d_]+(?: [^\W\d_a-zß-ÿа-яα-ω][^\W\d_]+)?)")
 MAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
 NUMBERS = re.compile(
-    r"(?P<key>(?<![\w])(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{32,128}(?![\w]))"
+    r"(?P<key>(?<![\w])(?=[a-fA-F]*\d)(?=\d*[a-fA-F])[0-9a-fA-F]{32,128}(?![\w]))"
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\w]|\.\d))"
     r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|(?<![\w+])\(\d{3}\) ?\d{3}-\d{4}(?!\d))"
     r"|(?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w]))"
@@ -105,7 +105,8 @@ def surrogate(key: bytes, kind: str, text: str) -> str:
         value = _number(key, "ip", value, 1 << 32)
         return ".".join(str(value >> s & 255) for s in (24, 16, 8, 0))
     if kind == "key":
-        return _permuted(key, "key", text, (HEX,))
+        done = _permuted(key, "key", text.lower(), (HEX,))
+        return done.upper() if text.isupper() else done
     if kind == "phone":
         start = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d|", text)[0]  # the country's code stays
         return start + _permuted(key, "phone", text[len(start):])
@@ -131,6 +132,15 @@ def _name(key: bytes, part: str) -> str:
             return part
 
 
+def _names(texts: list[str]) -> re.Pattern:
+    """Finds names after a title and every other mention of their parts, also in capitals or with an s."""
+    parts = {p for t in texts for m in NAME.finditer(t) for p in m["name"].split(" ")}
+    if not parts:
+        return NAME
+    known = "|".join(sorted(map(re.escape, parts | {p.upper() for p in parts}), key=lambda p: (-len(p), p)))
+    return re.compile(rf"{NAME.pattern}|\b(?P<again>(?:{known})(?: (?:{known}))*)(?=[sS]?\b)")
+
+
 def replace(text: str, key: bytes) -> tuple[str, int]:
     """The text with every detected entity replaced, and how many there were."""
     count = 0
@@ -139,7 +149,7 @@ def replace(text: str, key: bytes) -> tuple[str, int]:
         nonlocal count
         count += 1
         kind = kind or found.lastgroup
-        if kind == "name":
+        if kind == "name" and found["name"]:
             whole, (a, b) = found[0], found.span("name")
             return whole[:a - found.start()] + surrogate(key, kind, found["name"]) + whole[b - found.start():]
         return surrogate(key, kind, found[0])
@@ -150,10 +160,11 @@ def replace(text: str, key: bytes) -> tuple[str, int]:
             out += [text[at:m.start()], put("mail", m)]
             at = m.end()
     out.append(text[at:])
+    names = _names(out[::2])
     for i in range(0, len(out), 2):
         if DIGIT.search(out[i]):
             out[i] = NUMBERS.sub(lambda m: put("", m), out[i])
-        out[i] = NAME.sub(lambda m: put("name", m), out[i])
+        out[i] = names.sub(lambda m: put("name", m), out[i])
     return "".join(out), count
 
 
