@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.common import utf8
 
-STEPS = 88  # a walk covers about 60 bytes, less than the shortest items have
-WALKS, SAMPLES, SAMPLED = 2, 4, 16
-WORDS_APART = 3
+STEPS = 64  # a walk covers about 32 bytes, less than half of the shortest items
+# Few steps a sample and many samples find nearly every copy that is edited up to the limit; fewer steps still would
+# bring many times more candidates to align.
+WALKS, SAMPLES, SAMPLED = 2, 12, 14
 MAX_EDITS = 0.2  # of the item's length
-ITEMS_PER_BLOCK = 20_000
+ITEMS_PER_BLOCK = 6_000
 FILTER_BITS = 22
 
 _random = np.random.Generator(np.random.PCG64(11))
@@ -130,8 +131,7 @@ class Finder:
         found: dict[tuple[int, int], tuple[int, int, int]] = {}
         tried: set[tuple[int, int, int]] = set()
         for lo in range(0, size, 1 << 19):
-            # Words are counted from the start of the block, so windows do not depend on the batch's other texts by much.
-            starts = word_starts(text[lo:lo + (1 << 19)])[::WORDS_APART] + lo
+            starts = word_starts(text[lo:lo + (1 << 19)]) + lo
             starts = starts[(text[starts] != 0) & (starts + STEPS < size)]
             for k, start in sorted(self.candidates(text, starts)):
                 item_id, item = self.items[k]
