@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm import (
-    chunks, decontamination, language, main_text, near_duplicates, packing, quality, repeated_bytes, surrogates, toxicity)
+    best_fit, chunks, decontamination, language, lexical, main_text, near_duplicates, packing, quality, repeated_bytes,
+    surrogates, toxicity, vector_codes)
 from reelrank.llm.common import held_out, read
 
 
@@ -80,3 +81,23 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.extract_main_text(read(spark, base_dir, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match its words best."""
+    return lexical.top_documents(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+
+
+def documents_packed_whole(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents in as few sequences of 4096 tokens as possible, only longer ones cut; one row per piece."""
+    words = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return best_fit.pack_whole(read(spark, base_dir, "documents"), words)
+
+
+def embedding_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every usable embedding's code, its error, its label's summed error, and a digest of the codebooks."""
+    vectors = read(spark, base_dir, "embeddings")
+    books = vector_codes.fit(vectors)
+    coded = vector_codes.encode(vectors, books).drop("embedding")
+    return vector_codes.with_group_error(coded, "label", into="label_error").select(
+        "vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
