@@ -34,6 +34,16 @@ def _winner(*extra: str):
     return F.max(F.struct("seq", "request_id", "value", *extra))
 
 
+def resolve_writes(rows: DataFrame) -> DataFrame:
+    """Each key's winning row: the greatest (seq, request_id), and of equal writes the one that held the key first.
+
+    ``rows`` has the store's columns and ``since``, the version it came in with.
+    """
+    # Of copies of one write, the earliest is greatest by its negated version.
+    best = rows.groupBy("key").agg(F.max(F.struct("seq", "request_id", (-F.col("since")).alias("age"), "value")).alias("w"))
+    return best.select("key", "w.value", "w.seq", "w.request_id", (-F.col("w.age")).alias("since"))
+
+
 def latest_recommendations(new_writes: DataFrame, store_log: DataFrame) -> DataFrame:
     """(key, value, seq, request_id): the store after applying ``new_writes``.
 

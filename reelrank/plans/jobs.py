@@ -10,6 +10,8 @@ was already there is overwritten.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,10 @@ from reelrank.operators import catalog as cat
 from reelrank.operators import evaluation as ev
 from reelrank.operators import history as hist
 from reelrank.operators import requests as req
+from reelrank.operators import similar_movies as sim
 from reelrank.operators import store as st
 from reelrank.operators import weekly as wk
+from reelrank.operators.versioned_store import VersionedStore
 from reelrank.session import new_work_dir
 from reelrank.sources import request_lines as rl
 from reelrank.sources import tables as tb
@@ -140,6 +144,27 @@ def store_key_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return st.store_key_history(_new_writes(spark, base_dir), tb.store_log(spark, base_dir))
 
 
+def store_weekly_versions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """(week, key, seq, request_id, value, changed): the store after every week of logged writes.
+
+    Each week's writes are applied as one batch to a versioned store under a
+    new folder; all versions are read back after the last batch.  A run that
+    was stopped goes on from its last finished week when given the same
+    ``out_dir``.
+    """
+    store = VersionedStore(spark, _out(spark, "store_versions", out_dir))
+    log = tb.store_log(spark, base_dir)
+    week = wk.week_of(F.col("written_at"))
+    done, _ = store.newest()
+    # One row a week reaches the driver.
+    weeks = sorted(r["week"] for r in log.select(week.alias("week")).distinct().collect())
+    for w in (w for w in weeks if done is None or w > done):
+        start = wk.WEEK_ORIGIN + dt.timedelta(weeks=w)
+        written = F.col("written_at")
+        store.apply(log.filter((written >= F.lit(start)) & (written < F.lit(start + dt.timedelta(weeks=1)))), w)
+    return store.read_all().withColumnRenamed("version", "week").select("week", "key", "seq", "request_id", "value", "changed")
+
+
 def batch_request_ranking(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read request lines, validate, rank, report and upsert the store.
 
@@ -264,6 +289,11 @@ def approx_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.approx_score_quantiles(cat.recommend_catalog_scores(*_catalog_inputs(spark, base_dir)))
 
 
+def catalog_similar_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten catalog movies most like each movie, by shared attributes."""
+    return sim.catalog_similar_movies(tb.movie_catalog(spark, base_dir))
+
+
 def weekly_catalog_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
     return wk.weekly_catalog_rankings(*_catalog_inputs(spark, base_dir))
 
