@@ -1,33 +1,23 @@
 """Ranking the shared movie catalog against stored profiles.
 
-Every profile (a user, or a user in a given week) is scored against every
-usable catalog movie.  A profile holds at most one row per attribute, so its
-rows are first co-located by user, a small and skew-free exchange.  The
-catalog is a small dimension table: its parts are broadcast after a size check.
-Genres are scored once per distinct genre list of the catalog and handed to
-the movies with that list; leads and directors are scored per movie.  The
-partial scores are summed per (profile, movie) where the profile's rows
-already are and gathered into one array per profile, whose size is bounded by
-the catalog, not by how much the user watched.  Movies that matched nothing
-score exactly 0; they are added back from the catalog's position list with a
-hash-based ``array_except`` and the whole array is sorted inside the row, so
-ranking needs no further shuffle and a top-k never materialises the zero tail.
+Every user with viewing history is scored against every usable catalog movie
+(``catalog_scores``).  For a top-k, only the best movies of each block of the
+catalog leave the scoring tasks, so the ranking that follows moves few rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.columns import SCORE_SCALE, filled_genre, order_key
+from reelrank.functions.columns import SCORE_SCALE, order_key
 from reelrank.operators import history as hist
+from reelrank.operators.catalog_scores import scores
 
 INCOMPLETE_CANDIDATE = "incomplete_candidate"
 
-_ENTRY = "struct<key:double,pos:bigint,score:double>"
-
 
 def _incomplete(c: DataFrame) -> Column:
     return (
@@ -54,171 +44,40 @@ def kept_catalog(catalog: DataFrame) -> DataFrame:
     return catalog.filter(~_incomplete(catalog))
 
 
-def _genre_set(genre: Column) -> Column:
-    """A movie's genres as a sorted list: movies with the same list score alike on genres."""
-    return F.array_sort(filled_genre(genre))
-
+def rank_catalog(credits: DataFrame, catalog: DataFrame, top_n: int | None = None, scale: int = SCORE_SCALE) -> DataFrame:
+    """(user, step, pos, movie_id, score, rank): every usable catalog movie ranked for every user and step.
 
-def _catalog_parts(catalog: DataFrame):
-    """The usable catalog split for scoring; the planner broadcasts parts that are small enough.
-
-    Many movies share the same genres, so genres are scored once per distinct
-    genre list (``genre_slots``: genre_set, attribute) and handed to movies
-    through ``movie_sets`` (pos, genre_set); ``set_sizes`` counts the movies of
-    each list; leads and directors are scored per movie (``people``: pos,
-    attribute); ``ids`` maps positions back to movie ids.
+    ``credits`` (user, step, attribute, weight) count from their step on; those
+    with a NULL step count from the start, and a user with no others is not
+    ranked.  A movie's score sums the affinity of each of its genre elements,
+    its lead and its director (exact text match, misses 0).  Order is by score
+    rounded to ``scale`` places descending, then catalog position.  With
+    ``top_n`` only ranks 1..top_n are returned.
     """
     kept = kept_catalog(catalog)
-    movie_sets = kept.select("pos", _genre_set(F.col("genre")).alias("genre_set"))
-    set_sizes = movie_sets.groupBy("genre_set").agg(F.count(F.lit(1)).alias("n"))
-    genre_slots = set_sizes.select("genre_set", F.explode("genre_set").alias("attribute"))
-    people = kept.select("pos", F.explode(F.array("protagonist", "director")).alias("attribute"))
-    ids = kept.select("pos", F.col("id").alias("movie_id"))
-    return movie_sets, set_sizes, genre_slots, people, ids
-
-
-def _colocated(profile: DataFrame, keys: list[str], eligible: str | None) -> DataFrame:
-    """Profile rows (keys, attribute, affinity, _eligible) hash-partitioned by the first key.
-
-    A profile holds at most one row per attribute, so co-locating each
-    profile's rows is cheap and skew-free; after that the joins with the
-    broadcast catalog parts and every aggregation keyed by the
-    profile run without a shuffle.  The explicit count keeps AQE from folding
-    this small exchange into a handful of tasks that would then do all the
-    scoring.
-    """
-    flag = F.col(eligible) if eligible else F.lit(True)
-    n_partitions = int(profile.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return profile.select(*keys, "attribute", "affinity", flag.alias("_eligible")).repartition(n_partitions, keys[0])
-
-
-def _gather(candidates: DataFrame, keys: list[str], scale: int) -> DataFrame:
-    """(keys, hits) from (keys, pos, score, _eligible) rows: one array per eligible profile."""
-    entry = F.struct(order_key(F.col("score"), scale).alias("key"), F.col("pos"), F.col("score"))
-    return (
-        candidates.groupBy(*keys)
-        .agg(
-            F.collect_list(F.when(F.col("pos").isNotNull(), entry)).cast(f"array<{_ENTRY}>").alias("hits"),
-            F.bool_or("_eligible").alias("_eligible"),
-        )
-        .filter(F.col("_eligible"))
-        .drop("_eligible")
-    )
-
-
-def _full_hits(rows: DataFrame, parts, keys: list[str], scale: int) -> DataFrame:
-    """(keys, hits): the score of every movie sharing an attribute with each eligible profile.
-
-    Movies sharing no attribute with the profile are absent and score 0.  A
-    score is the genre part, summed once per distinct genre list and handed to
-    every movie with that list, plus the lead and director part.
-    """
-    movie_sets, _, genre_slots, people, _ = parts
-    by_set = rows.join(genre_slots, "attribute").groupBy(*keys, "genre_set").agg(F.sum("affinity").alias("score"))
-    genre_part = by_set.join(movie_sets, "genre_set").select(*keys, "pos", "score", F.lit(False).alias("_eligible"))
-    people_part = rows.join(people, "attribute").select(*keys, "pos", F.col("affinity").alias("score"), F.lit(False).alias("_eligible"))
-    owners = rows.select(*keys, F.lit(None).cast("bigint").alias("pos"), F.lit(0.0).alias("score"), "_eligible")
-    per_movie = (
-        genre_part.unionByName(people_part)
-        .unionByName(owners)
-        .groupBy(*keys, "pos")
-        .agg(F.sum("score").alias("score"), F.bool_or("_eligible").alias("_eligible"))
-    )
-    return _gather(per_movie, keys, scale)
-
-
-def _all_positions(catalog: DataFrame) -> Column:
-    """Positions of the usable catalog in ascending order, as a scalar subquery."""
-    return kept_catalog(catalog).select(F.sort_array(F.collect_list("pos")).alias("p")).scalar()
-
-
-def _zero_entries(positions: Column) -> Column:
-    """Zero-score entries for the given positions, keeping their order."""
-    n = F.size(positions)
-    zeros = F.array_repeat(F.lit(0.0), n)
-    return F.arrays_zip(zeros, positions, zeros).cast(f"array<{_ENTRY}>")
-
-
-def _with_movie_ids(ranked: DataFrame, parts) -> DataFrame:
-    return ranked.join(parts[4], "pos")
-
-
-def rank_catalog(
-    profile: DataFrame,
-    catalog: DataFrame,
-    keys: Sequence[str] = ("user",),
-    top_n: int | None = None,
-    scale: int = SCORE_SCALE,
-    eligible: str | None = None,
-) -> DataFrame:
-    """Rank every usable catalog movie for every profile.
-
-    ``profile`` has the ``keys`` columns plus ``attribute`` and ``affinity``.
-    When ``eligible`` names a boolean column, only profiles with at least one
-    true row are ranked.  A movie's score sums the affinity of each of its
-    genre elements, its lead and its director (exact text match, misses 0).
-    Order is by score rounded to ``scale`` places descending, then catalog
-    position.  Returns keys + (pos, movie_id, score, rank); with ``top_n``
-    only ranks 1..top_n.
-
-    The zero-score movies of a profile are the catalog positions minus its
-    hits, found with a hash-based ``array_except`` on positions; with
-    ``top_n`` only the first ``top_n`` of them are ever built.
-    """
-    keys = list(keys)
-    rows = _colocated(profile, keys, eligible)
-    parts = _catalog_parts(catalog)
-    hits = _full_hits(rows, parts, keys, scale)
-    missing = F.array_except(_all_positions(catalog), F.transform("hits", lambda h: h["pos"]))
-    staged = hits.select(*keys, "hits", (F.slice(missing, 1, top_n) if top_n is not None else missing).alias("missing"))
-    ordered = F.sort_array(F.concat(F.col("hits"), _zero_entries(F.col("missing"))))
+    scored = scores(credits, kept, top_n, scale)
+    w = Window.partitionBy("user", "step").orderBy(order_key(F.col("score"), scale), "pos")
+    ranked = scored.withColumn("rank", F.row_number().over(w).cast("int"))
     if top_n is not None:
-        ordered = F.slice(ordered, 1, top_n)
-    r = F.col("r")
-    ranked = staged.select(*keys, F.posexplode(ordered).alias("i", "r")).select(
-        *keys,
-        r["pos"].alias("pos"),
-        r["score"].alias("score"),
-        (F.col("i") + 1).cast("int").alias("rank"),
-    )
-    return _with_movie_ids(ranked, parts).select(*keys, "pos", "movie_id", "score", "rank")
+        ranked = ranked.filter(F.col("rank") <= top_n)
+    return ranked.join(kept.select("pos", F.col("id").alias("movie_id")), "pos").select(
+        "user", "step", "pos", "movie_id", "score", "rank")
 
 
-def catalog_scores(profile: DataFrame, catalog: DataFrame, keys: Sequence[str] = ("user",),
-                   eligible: str | None = None) -> DataFrame:
-    """(keys, score): every profile's score for every usable movie, unordered.
+def catalog_credits(history: DataFrame, prior: DataFrame) -> DataFrame:
+    """(user, step, attribute, weight): history credits at step 0, stored priors from the start.
 
-    For distribution statistics, where the ranking itself is not needed: the
-    zero scores are emitted as a repeated 0.0 without sorting anything.
+    Users who only have a stored prior are thereby left unranked.
     """
-    keys = list(keys)
-    hits = _full_hits(_colocated(profile, keys, eligible), _catalog_parts(catalog), keys, SCORE_SCALE)
-    n = F.size(_all_positions(catalog))
-    staged = hits.select(*keys, F.transform("hits", lambda h: h["score"]).alias("s"), (n - F.size("hits")).alias("z"))
-    return staged.select(*keys, F.explode(F.concat(F.col("s"), F.array_repeat(F.lit(0.0), F.col("z")))).alias("score"))
-
-
-def catalog_profiles(history: DataFrame, prior: DataFrame) -> DataFrame:
-    """(user, attribute, affinity, from_history): history credits plus stored priors.
-
-    ``from_history`` marks attributes credited by a kept history row, so that
-    users who only have a stored prior can be left unranked.
-    """
-    credits = hist.history_credits(history).withColumn("from_history", F.lit(True))
-    stored = hist.prior_rows(prior).withColumn("from_history", F.lit(False))
-    return (
-        credits.unionByName(stored)
-        .groupBy("user", "attribute")
-        .agg(F.sum("weight").alias("affinity"), F.bool_or("from_history").alias("from_history"))
-    )
+    credits = hist.history_credits(history).withColumn("step", F.lit(0))
+    stored = hist.prior_rows(prior).withColumn("step", F.lit(None).cast("int"))
+    return credits.unionByName(stored)
 
 
 def recommend_catalog(history: DataFrame, catalog: DataFrame, prior: DataFrame, top_n: int | None = None,
                       scale: int = SCORE_SCALE) -> DataFrame:
     """(user, pos, movie_id, score, rank): the catalog ranked for every user with kept history."""
-    profile = catalog_profiles(history, prior)
-    ranked = rank_catalog(profile, catalog, ["user"], top_n=top_n, scale=scale, eligible="from_history")
-    return ranked.select("user", "pos", "movie_id", "score", "rank")
+    return rank_catalog(catalog_credits(history, prior), catalog, top_n, scale).drop("step")
 
 
 def top_catalog_picks(history: DataFrame, catalog: DataFrame, prior: DataFrame, n: int = 10) -> DataFrame:
@@ -228,7 +87,7 @@ def top_catalog_picks(history: DataFrame, catalog: DataFrame, prior: DataFrame,
 
 def recommend_catalog_scores(history: DataFrame, catalog: DataFrame, prior: DataFrame) -> DataFrame:
     """(user, score) for every row of the catalog ranking, without ranking."""
-    return catalog_scores(catalog_profiles(history, prior), catalog, ["user"], eligible="from_history")
+    return scores(catalog_credits(history, prior), kept_catalog(catalog)).select("user", "score")
 
 
 def catalog_top10_coverage(history: DataFrame, catalog: DataFrame, prior: DataFrame, n: int = 10) -> DataFrame:

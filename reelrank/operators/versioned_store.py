@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators.store import STORE_COLUMNS, resolve_writes
@@ -56,13 +56,11 @@ class VersionedStore:
         before, places = self.newest()
         if before is not None and version <= before:
             return
-        bucket = F.pmod(F.xxhash64("key"), F.lit(self.buckets)).cast("int")
-        # At most one row a bucket reaches the driver.
-        touched = {r["bucket"] for r in writes.select(bucket.alias("bucket")).distinct().collect()}
+        touched = self._buckets_of(writes)
         new = writes.select(*STORE_COLUMNS, F.lit(version).alias("since"))
         rows = self._rows({b: p for b, p in places.items() if b in touched}).unionByName(new)
         part = uuid.uuid4().hex
-        resolve_writes(rows).repartition(len(touched) or 1, bucket).withColumn("bucket", bucket).sortWithinPartitions(
+        resolve_writes(rows).withColumn("bucket", self._bucket()).repartition(len(touched) or 1, "bucket").sortWithinPartitions(
             "bucket", "key").write.partitionBy("bucket").parquet(f"{self.root}/parts/part={part}")
         places |= dict.fromkeys(touched, part)
         self._commit(version, sorted(places.items()))
@@ -81,6 +79,12 @@ class VersionedStore:
         version, places = self.newest() if version is None else (version, self._places(version))
         return self._rows(places).select(*STORE_COLUMNS, (F.col("since") == F.lit(version)).alias("changed"))
 
+    def holding(self, keys: DataFrame) -> DataFrame:
+        """The newest version's rows of ``keys`` (key), read from no other buckets than theirs."""
+        touched = self._buckets_of(keys)
+        places = {b: part for b, part in self.newest()[1].items() if b in touched}
+        return self._rows(places).join(keys.select("key").distinct(), "key", "left_semi").select(*STORE_COLUMNS)
+
     def read_all(self) -> DataFrame:
         """(version, key, value, seq, request_id, changed) of every version, reading each bucket's rows once."""
         if not self.versions():
@@ -89,6 +93,13 @@ class VersionedStore:
         changed = (F.col("since") == F.col("version")).alias("changed")
         return self._manifests().join(parts, ["part", "bucket"]).select("version", *STORE_COLUMNS, changed)
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("key"), F.lit(self.buckets)).cast("int")
+
+    def _buckets_of(self, rows: DataFrame) -> set[int]:
+        """The buckets that the rows' keys fall in; at most one row a bucket reaches the driver."""
+        return {r["bucket"] for r in rows.select(self._bucket().alias("bucket")).distinct().collect()}
+
     def _places(self, version: int) -> dict[int, str]:
         """The part that holds each bucket of a version; one row a bucket reaches the driver."""
         return {r["bucket"]: r["part"] for r in self._manifests().filter(F.col("version") == version).collect()}

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.columns import SCORE_SCALE
@@ -31,11 +31,8 @@ def week_of(ts, origin: dt.datetime = WEEK_ORIGIN):
     return F.floor((F.unix_micros(ts) - F.lit(origin_micros)) / F.lit(_WEEK_MICROS)).cast("int")
 
 
-def _folded(history: DataFrame, prior: DataFrame, origin: dt.datetime = WEEK_ORIGIN) -> DataFrame:
-    """(user, week, next_week, attribute, affinity) after each week with data.
-
-    ``next_week`` is the user's following week with data, NULL after the last.
-    """
+def weekly_profile_fold(history: DataFrame, prior: DataFrame, origin: dt.datetime = WEEK_ORIGIN) -> DataFrame:
+    """(user, week, attribute, affinity): each user's profile after every week they watched."""
     timed = history.filter(F.col("watched_at").isNotNull()).withColumn("week", week_of(F.col("watched_at"), origin))
     credits = hist.history_credits(timed, "week")
     gains = credits.groupBy("user", "attribute", "week").agg(F.sum("weight").alias("gain"))
@@ -47,23 +44,16 @@ def _folded(history: DataFrame, prior: DataFrame, origin: dt.datetime = WEEK_ORI
     start = F.when(F.col("prior").isNotNull(), F.lit(None).cast("int")).otherwise(F.col("series")[0]["week"])
     base = F.coalesce(F.col("prior"), F.lit(0.0))
     gains_col = F.coalesce(F.col("series"), F.array().cast("array<struct<week:int,gain:double>>"))
-    indexed = F.transform("weeks", lambda w, i: F.struct(w.alias("week"), F.try_element_at(F.col("weeks"), i + 2).alias("next_week")))
     steps = F.transform(
-        F.filter(indexed, lambda s: start.isNull() | (s["week"] >= start)),
-        lambda s: F.struct(
-            s["week"].alias("week"),
-            s["next_week"].alias("next_week"),
+        F.filter("weeks", lambda w: start.isNull() | (w >= start)),
+        lambda w: F.struct(
+            w.alias("week"),
             F.aggregate(
-                F.filter(gains_col, lambda g: g["week"] <= s["week"]), base, lambda acc, g: acc + g["gain"]
+                F.filter(gains_col, lambda g: g["week"] <= w), base, lambda acc, g: acc + g["gain"]
             ).alias("affinity"),
         ),
     )
-    return per_attr.select("user", "attribute", F.inline(steps)).select("user", "week", "next_week", "attribute", "affinity")
-
-
-def weekly_profile_fold(history: DataFrame, prior: DataFrame, origin: dt.datetime = WEEK_ORIGIN) -> DataFrame:
-    """(user, week, attribute, affinity): each user's profile after every week they watched."""
-    return _folded(history, prior, origin).select("user", "week", "attribute", "affinity")
+    return per_attr.select("user", "attribute", F.inline(steps)).select("user", "week", "attribute", "affinity")
 
 
 def weekly_catalog_rankings(history: DataFrame, catalog: DataFrame, prior: DataFrame, n: int = 10,
@@ -72,9 +62,16 @@ def weekly_catalog_rankings(history: DataFrame, catalog: DataFrame, prior: DataF
 
     For a week in which the user watched something, the profile is the prior
     plus everything watched in the user's earlier weeks; a user's first week
-    with data has no earlier viewing and gets no ranking.
+    with data has no earlier viewing and gets no ranking.  What was watched in
+    a week first counts in the user's next week with data, so each week's
+    credits are scored once and scores add up from week to week.
     """
-    before = _folded(history, prior, origin).filter(F.col("next_week").isNotNull())
-    profile = before.select("user", F.col("next_week").alias("week"), "attribute", "affinity")
-    ranked = cat.rank_catalog(profile, catalog, ["user", "week"], top_n=n, scale=scale)
-    return ranked.select("user", "week", "rank", "pos", "movie_id", "score")
+    timed = history.filter(F.col("watched_at").isNotNull()).withColumn("week", week_of(F.col("watched_at"), origin))
+    credits = hist.history_credits(timed, "week")
+    gains = credits.groupBy("user", "week", "attribute").agg(F.sum("weight").alias("weight"))
+    active = gains.select("user", "week").distinct()
+    next_week = active.withColumn("step", F.lead("week").over(Window.partitionBy("user").orderBy("week")))
+    used = gains.join(next_week.filter(F.col("step").isNotNull()), ["user", "week"]).drop("week")
+    stored = hist.prior_rows(prior).withColumn("step", F.lit(None).cast("int"))
+    ranked = cat.rank_catalog(used.unionByName(stored), catalog, n, scale)
+    return ranked.select("user", F.col("step").alias("week"), "rank", "pos", "movie_id", "score")

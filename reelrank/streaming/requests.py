@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import requests as req
 from reelrank.operators import store as st
+from reelrank.operators.versioned_store import VersionedStore
 from reelrank.sources import request_lines as rl
 from reelrank.streaming.common import UpdateLog, latest_per_key, run_until_caught_up, write_batch
 
@@ -92,24 +93,29 @@ def current_status(spark: SparkSession, root: str) -> DataFrame:
     return status_log(root).current(spark).select("request_id", "success", "reason")
 
 
-def store_delta(status: DataFrame, writes: DataFrame, store_log: DataFrame, affected: DataFrame) -> DataFrame:
+def store_delta(status: DataFrame, writes: DataFrame, start: VersionedStore, affected: DataFrame) -> DataFrame:
     """The resolved store rows of the ``affected`` keys, with a NULL value for a key left empty.
 
     Only candidates of those keys are resolved, so a micro-batch writes rows
     for the keys it changed rather than a whole store version.
     """
     keys = affected.select("key").distinct()
-    winners = resolve_store(status, writes.join(keys, "key", "left_semi"), store_log.join(keys, "key", "left_semi"))
+    winners = resolve_store(status, writes.join(keys, "key", "left_semi"), start.holding(keys))
     return keys.join(winners, "key", "left").select(*st.STORE_COLUMNS)
 
 
-def current_store(spark: SparkSession, root: str, store_log: DataFrame) -> DataFrame:
+def starting_store(spark: SparkSession, root: str) -> VersionedStore:
+    """The store that the stream began with, kept in buckets of keys so that a micro-batch reads only its own."""
+    return VersionedStore(spark, root.rstrip("/") + "/start")
+
+
+def current_store(spark: SparkSession, root: str) -> DataFrame:
     """(key, value, seq, request_id): the starting store updated by every logged delta.
 
     Each key takes its row from the latest micro-batch that touched it; keys
     no batch touched keep their starting row; a NULL value removes the key.
     """
-    start = st.store_compaction(store_log).select(*st.STORE_COLUMNS, F.lit(-1).cast("bigint").alias("batch_id"))
+    start = starting_store(spark, root).read().select(*st.STORE_COLUMNS, F.lit(-1).cast("bigint").alias("batch_id"))
     deltas = store_updates(root).current(spark)
     latest = latest_per_key(start.unionByName(deltas), ["key"])
     return latest.filter(F.col("value").isNotNull()).select(*st.STORE_COLUMNS)
@@ -123,9 +129,12 @@ def start_request_stream(lines: DataFrame, store_log: DataFrame, root: str, chec
     each request id in the batch), ``writes`` (the store write of each valid
     one) and ``store`` (the new rows of every key the batch affected: keys it
     writes, and keys earlier written by request ids it resends, which a
-    rejected retry withdraws).
+    rejected retry withdraws).  ``store_log`` is compacted once, when the
+    stream first starts, into ``start``.
     """
     base = root.rstrip("/")
+    start = starting_store(lines.sparkSession, base)
+    start.apply(store_log, 0)
 
     def on_batch(frame: DataFrame, batch_id: int) -> None:
         spark = frame.sparkSession
@@ -141,7 +150,7 @@ def start_request_stream(lines: DataFrame, store_log: DataFrame, root: str, chec
         latest_status, latest_writes = status_log(base).current(spark, batch_id), write_log(base).current(spark, batch_id)
         resent = write_log(base).current(spark, batch_id - 1).join(line_ids.select("request_id"), "request_id", "left_semi")
         affected = writes.select("key").unionByName(resent.select("key"))
-        store_updates(base).add(store_delta(latest_status, latest_writes, store_log, affected), batch_id)
+        store_updates(base).add(store_delta(latest_status, latest_writes, start, affected), batch_id)
         requests.unpersist()
         parsed.unpersist()
 

@@ -2,7 +2,6 @@
 
 import contextlib
 import io
-import re
 
 import pytest
 
@@ -42,11 +41,9 @@ def test_profiles_sum_before_shuffling_and_read_few_columns(spark, base):
     assert "event_id" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_catalog_scoring_uses_broadcast_catalog_and_stays_co_located(spark, base):
+def test_top_picks_move_profiles_and_few_scores(spark, base):
     history, catalog, prior = tb.watch_history(spark, base), tb.movie_catalog(spark, base), tb.prior_affinity(spark, base)
     plan = _plan(cat.top_catalog_picks(history, catalog, prior))
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
-    assert "REPARTITION_BY_NUM" in plan
-    # Scores are summed per (user, movie) and per (user, genre list) where the
-    # user's rows already are: no exchange is keyed on those pairs.
-    assert not re.search(r"hashpartitioning\(user#\d+, (pos|genre_set)", plan)
+    # Credits are summed before they are dealt by user, and only scored picks are ranked.
+    assert "partial_sum" in plan and "REPARTITION_BY_NUM" in plan and "MapInArrow" in plan
+    assert "SortMergeJoin" not in plan
