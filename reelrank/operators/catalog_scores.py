@@ -56,9 +56,14 @@ class _Block:
         return np.cumsum(gains.reshape(n_steps, -1), axis=0)
 
 
+def rounded(scores: np.ndarray, scale: int) -> np.ndarray:
+    """Scores as whole numbers of the last decimal place kept, halves away from 0."""
+    return np.sign(scores) * np.floor(np.abs(scores) * 10**scale + 0.5)
+
+
 def _best(scores: np.ndarray, n: int, scale: int) -> np.ndarray:
     """Places of the n greatest rounded scores, the first of equals."""
-    key = -np.sign(scores) * np.floor(np.abs(scores) * 10**scale + 0.5)
+    key = -rounded(scores, scale)
     if n < len(key):
         within = np.flatnonzero(key <= np.partition(key, n - 1)[n - 1])
         return within[np.argsort(key[within], kind="stable")[:n]]

@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from reelrank.operators import catalog as cat
 from reelrank.operators import evaluation as ev
 from reelrank.operators import history as hist
+from reelrank.operators import ranking_drift as rd
 from reelrank.operators import requests as req
 from reelrank.operators import similar_movies as sim
 from reelrank.operators import store as st
+from reelrank.operators import varied_picks as vp
 from reelrank.operators import weekly as wk
 from reelrank.operators.versioned_store import VersionedStore
 from reelrank.session import new_work_dir
@@ -144,6 +146,11 @@ def store_key_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return st.store_key_history(_new_writes(spark, base_dir), tb.store_log(spark, base_dir))
 
 
+def store_ranking_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each write of a store key reorders and replaces the movies of the write before."""
+    return rd.store_ranking_drift(store_key_history(spark, base_dir))
+
+
 def store_weekly_versions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """(week, key, seq, request_id, value, changed): the store after every week of logged writes.
 
@@ -281,6 +288,22 @@ def top_catalog_picks(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.top_catalog_picks(*_catalog_inputs(spark, base_dir))
 
 
+def varied_catalog_picks(spark: SparkSession, base_dir: str, out_dir: str | None = None, first: int = 200) -> DataFrame:
+    """(user, rank, pos, movie_id, score, value): ten high-scoring movies per user that differ from each other.
+
+    Picks are first made among each user's ``first`` best movies and written;
+    users whose picks that does not settle are picked for anew, among all.
+    """
+    history, catalog, prior = _catalog_inputs(spark, base_dir)
+    credits = cat.catalog_credits(history, prior)
+    path = _sub(_out(spark, "varied_catalog_picks", out_dir), "first")
+    vp.varied_picks(cat.rank_catalog(credits, catalog, first), catalog, cut=first).write.parquet(path)
+    picks = spark.read.schema(vp.PICKS).parquet(path)
+    unsettled = picks.filter(~F.col("settled")).select("user").distinct()
+    anew = vp.varied_picks(cat.rank_catalog(credits.join(unsettled, "user", "left_semi"), catalog), catalog)
+    return picks.filter("settled").unionByName(anew).drop("settled")
+
+
 def catalog_top10_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.catalog_top10_coverage(*_catalog_inputs(spark, base_dir))
 
