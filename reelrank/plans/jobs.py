@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.operators import audience as au
 from reelrank.operators import catalog as cat
 from reelrank.operators import evaluation as ev
 from reelrank.operators import history as hist
@@ -245,6 +246,11 @@ def approx_attribute_viewers(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.approx_attribute_viewers(tb.watch_history(spark, base_dir))
 
 
+def audience_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated users drawn by both and by either of every two attributes."""
+    return au.audience_overlap(tb.watch_history(spark, base_dir))
+
+
 def approx_top_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.approx_top_attributes(tb.watch_history(spark, base_dir))
 
