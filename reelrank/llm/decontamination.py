@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -30,8 +31,12 @@ ITEMS_PER_BLOCK = 6_000
 FILTER_BITS = 22
 
 _random = np.random.Generator(np.random.PCG64(11))
-MOVES = _random.integers(0, 2, (WALKS, STEPS, 256), dtype=np.int32)
+MOVES = _random.integers(0, 2, (WALKS, STEPS, 256), dtype=np.int32).astype(np.int64)
 CHOSEN = np.stack([np.stack([_random.permutation(STEPS)[:SAMPLED] for _ in range(SAMPLES)]) for _ in range(WALKS)])
+# The samples that each step of a walk belongs to.
+USED_BY = [[[s for s in range(SAMPLES) if step in CHOSEN[w, s]] for step in range(STEPS)] for w in range(WALKS)]
+# Shorter items may have no window of their own; their exact copies are searched for directly.
+SHORT = 64
 # Case and the kind of white space do not matter; lengths stay as they are.
 PLAIN = bytes(32 if chr(b) in "\t\n\v\f\r" else b for b in range(256)).lower()
 
@@ -49,17 +54,16 @@ def word_starts(text: np.ndarray) -> np.ndarray:
 def hashes(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Hashes (walk and sample, start) of the windows; ``text`` must go on for STEPS bytes after each start."""
     out = np.zeros((WALKS * SAMPLES, len(starts)), dtype=np.uint64)
-    for w in range(WALKS):
-        at = starts.copy()
-        for step in range(STEPS):
-            byte = text[at]
-            for s in range(SAMPLES):
-                if step in CHOSEN[w, s]:
-                    row = out[w * SAMPLES + s]
+    for lo in range(0, len(starts), 1 << 15):  # what is worked on at once stays in the cache
+        for w in range(WALKS):
+            at = starts[lo:lo + (1 << 15)].copy()
+            for step in range(STEPS):
+                byte = text.take(at)
+                for s in USED_BY[w][step]:
+                    row = out[w * SAMPLES + s, lo:lo + (1 << 15)]
                     row *= np.uint64(0x9E3779B97F4A7C15)
                     row += byte
-                    row ^= row >> np.uint64(29)
-            at += MOVES[w, step][byte]
+                at += MOVES[w, step].take(byte)
     out ^= np.arange(1, len(out) + 1, dtype=np.uint64)[:, None] << np.uint64(50)  # samples do not mix
     return out
 
@@ -107,6 +111,11 @@ class Finder:
         self.owners = (np.concatenate(owners, axis=1) if owners else np.empty((2, 0), np.int64))[:, order]
         self.seen = np.zeros(1 << FILTER_BITS, bool)
         self.seen[keys & np.uint64((1 << FILTER_BITS) - 1)] = True
+        self.short = ahocorasick.Automaton()
+        for k, (_, t) in enumerate(self.items):
+            if len(t) < SHORT:
+                self.short.add_word(t.decode("latin-1"), [*self.short.get(t.decode("latin-1"), []), k])
+        self.short.make_automaton()
 
     def candidates(self, text: np.ndarray, starts: np.ndarray) -> set[tuple[int, int]]:
         """(item, where it would start) for every window that shares a hash with a window of an item."""
@@ -151,6 +160,12 @@ class Finder:
                     at = a + end - length
                 if distance <= MAX_EDITS * len(item) and distance < found.get((doc, k), (len(item) + 1,))[0]:
                     found[doc, k] = (distance, at - first, length)
+        for end, same in self.short.iter(joined.decode("latin-1")) if len(self.short) else ():
+            for k in same:
+                length = len(self.items[k][1])
+                doc = int(np.searchsorted(offsets, end, "right")) - 1
+                if found.get((doc, k), (1,))[0]:
+                    found[doc, k] = (0, end + 1 - length - int(offsets[doc]), length)
         for (doc, k), (distance, start, length) in sorted(found.items()):
             yield doc, self.items[k][0], start, length, distance
 
@@ -160,7 +175,8 @@ def find_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id") ->
 
     Offsets are in UTF-8 bytes.  An item counts if it occurs with edits of at
     most a fifth of its length; of several places the closest is given.  Null
-    and empty texts hold and are nothing.  Items are taken in blocks of bounded
+    and empty texts hold and are nothing.  Exact copies of any length are found,
+    edited ones with high probability from 80 bytes on.  Items are taken in blocks of bounded
     number, each sent to every task once; documents are never shuffled.
     """
     known = items.where("length(text) > 0").select("item_id", utf8("text").alias("t")).distinct()

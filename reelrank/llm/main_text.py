@@ -21,7 +21,8 @@ from reelrank.llm.labelled_pages import pages
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>"
-    r"|<(?P<raw>script|style|noscript|template|svg|iframe|select|textarea|head|object|math)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
+    r"|<(?:svg|math)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>"  # these two may be closed at once
+    r"|<(?P<raw>script|style|noscript|template|svg|iframe|select|textarea|title|object|math)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
     r".*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
@@ -66,8 +67,6 @@ def blocks(page: str) -> list[tuple[str, tuple[str, ...], float, bool]]:
         piece(at, m.start())
         at = m.end()
         if not m["tag"]:
-            if m["raw"] and m["raw"].lower() == "head":
-                flush()
             continue
         tag = m["tag"].lower()
         if tag in INLINE:
@@ -89,7 +88,7 @@ def blocks(page: str) -> list[tuple[str, tuple[str, ...], float, bool]]:
         for ended in IMPLIED.get(tag, ()):
             if open_tags and open_tags[-1][0] == ended:
                 open_tags.pop()
-        if tag not in VOID:
+        if tag not in VOID and tag != "head":  # its end may be left out, and nothing in it is text
             open_tags.append((tag, _names(tag, m["attributes"]), "@main" in m["attributes"]))
     piece(at, len(page))
     flush()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,9 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> bytes:
-    """The key of the surrogates: the setting ``spark.reelrank.surrogateKey``, or a public one for trials."""
-    return spark.conf.get("spark.reelrank.surrogateKey", "not-secret").encode()[:64]
+    """The key of the surrogates: the setting ``spark.reelrank.surrogateKey``, or a random one that nobody keeps."""
+    setting = spark.conf.get("spark.reelrank.surrogateKey", None)
+    return setting.encode()[:64] if setting else secrets.token_bytes(32)
 
 
 def private_data_replaced(spark: SparkSession, base_dir: str) -> DataFrame:

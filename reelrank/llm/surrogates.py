@@ -1,6 +1,6 @@
 """Personal data replaced by surrogates of the same type and form.
 
-Detected entities (mail addresses, phone and card numbers, IP addresses,
+Detected entities (mail addresses, phone, card and account numbers, IP addresses,
 keys, and names that the text gives after a title) are replaced by a keyed permutation of all
 strings of the same form: letters stay vowels or consonants of their script
 and case, digits stay digits, separators stay in place, known given names stay
@@ -14,8 +14,10 @@ known given name) are checked and permuted again, which keeps this property.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import re
+import unicodedata
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,6 +29,7 @@ from reelrank.llm.common import free_name
 ALPHABETS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóú", "àèìòù", "âêîôû", "äëïöü", "0123456789",
              "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
 HEX = "0123456789abcdef"
+SIGNS = "._+-"
 # Common given names by gender and script.
 GIVEN_NAMES = (
     ("anna", "maria", "laura", "julia", "sarah", "emma", "marie", "sophie", "carmen", "lucia", "claire", "ines"),
@@ -38,9 +41,13 @@ TITLES = "Mr|Mrs|Ms|Dr|Herr|Frau|Herrn|Señor|Señora|Sr|Sra|Monsieur|Madame|Mme
 NAME = re.compile(rf"\b(?:{TITLES})\b\.? (?P<name>[^\W\d_a-zß-ÿа-яα-ω][^\W\d_]+(?: [^\W\d_a-zß-ÿа-яα-ω][^\W\d_]+)?)")
 MAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
 NUMBERS = re.compile(
-    r"(?P<key>(?<![\w])(?=[a-fA-F]*\d)(?=\d*[a-fA-F])[0-9a-fA-F]{32,128}(?![\w]))"
+    r"(?P<iban>\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b)"
+    r"|(?P<ipv6>(?<![\w:.])(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}(?![\w:])"
+    r"|(?<![\w:.])(?=[0-9a-fA-F:]*\d)(?:[0-9a-fA-F]{1,4}:){1,6}(?::[0-9a-fA-F]{1,4}){1,6}(?![\w:]))"
+    r"|(?P<key>(?<![\w])(?=[a-fA-F]*\d)(?=\d*[a-fA-F])[0-9a-fA-F]{32,128}(?![\w]))"
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\w]|\.\d))"
-    r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|(?<![\w+])\(\d{3}\) ?\d{3}-\d{4}(?!\d))"
+    r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|(?<![\w+])\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
+    r"|(?<![\w+.,-])\d{3}(?P<between>[-.])\d{3}(?P=between)\d{4}(?![\w-])|(?<![\w+.,/-])0\d{2,4}[ /-]\d{5,8}(?![\w-]))"
     r"|(?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w]))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))")
 ROUNDS = 6
@@ -71,15 +78,27 @@ def _number(key: bytes, kind: str, value: int, size: int) -> int:
     return scramble((scramble(value, 1) + 1 + mix(-1, 0) % (size - 1)) % size, -1)
 
 
+@functools.cache
+def _alphabet(letter: str) -> str | None:
+    """The letters of the same kind that stand near a letter of a script not listed above."""
+    if not letter.isalpha():
+        return None
+    kind, first = unicodedata.category(letter), ord(letter) & ~255
+    near = "".join(c for c in map(chr, range(first, first + 256)) if unicodedata.category(c) == kind and c.lower() == c)
+    return near if letter in near and len(near) > 1 else None
+
+
 def _permuted(key: bytes, kind: str, text: str, alphabets: tuple[str, ...] = ALPHABETS) -> str:
     """Another string of the same form; case and characters outside the alphabets stay."""
     low = [c.lower() if len(c.lower()) == 1 else c for c in text]
-    of = [next((a for a in alphabets if c in a), None) for c in low]
+    of = [next((a for a in alphabets if c in a), None) or _alphabet(c) for c in low]
+    if not any(of):  # nothing but signs: they stand for each other
+        of = [SIGNS if c in SIGNS else None for c in low]
     value, size, form = 0, 1, []
     for c, a in zip(low, of):
         if a:
             value, size = value * len(a) + a.index(c), size * len(a)
-        form.append(str(alphabets.index(a)) if a else c if kind != "phone" and kind != "card" else "")
+        form.append(str(alphabets.index(a)) if a in alphabets else a[0] if a else c if kind != "phone" and kind != "card" else "")
     value = _number(key, kind + "".join(form), value, size)
     for i in reversed(range(len(low))):
         if of[i]:
@@ -93,6 +112,20 @@ def _luhn(digits: str) -> bool:
     return (odd + sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])) % 10 == 0
 
 
+def _iban(key: bytes, text: str) -> str:
+    """An account number of the same country and form, its check digits as right or wrong as they were."""
+
+    def rest(plain: str) -> int:
+        return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
+
+    plain = text.replace(" ", "")
+    account = _permuted(key, "iban" + plain[:2], plain[4:])
+    right = f"{98 - rest(plain[:2] + '00' + account):02}"
+    check = right if rest(plain) == 1 else _permuted(key, "check" + account, plain[2:4])
+    new = iter(plain[:2] + check + account)
+    return "".join(c if c == " " else next(new) for c in text)
+
+
 def surrogate(key: bytes, kind: str, text: str) -> str:
     """The replacement of one detected entity."""
     if kind == "mail":
@@ -104,8 +137,10 @@ def surrogate(key: bytes, kind: str, text: str) -> str:
             value = value * 256 + int(octet)
         value = _number(key, "ip", value, 1 << 32)
         return ".".join(str(value >> s & 255) for s in (24, 16, 8, 0))
-    if kind == "key":
-        done = _permuted(key, "key", text.lower(), (HEX,))
+    if kind == "iban":
+        return _iban(key, text)
+    if kind in ("key", "ipv6"):
+        done = _permuted(key, kind, text.lower(), (HEX,))
         return done.upper() if text.isupper() else done
     if kind == "phone":
         start = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d|", text)[0]  # the country's code stays

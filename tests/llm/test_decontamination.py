@@ -21,3 +21,11 @@ def test_copies_edited_nearly_up_to_the_limit_are_found():
         texts.append(f"{text(rng.randint(5, 60))} {''.join(copy)} {text(30)}".encode())
     found = decontamination.Finder([(i, t.encode()) for i, t in enumerate(items)]).find(texts)
     assert sum(doc == item for doc, item, *_ in found) >= 0.9 * len(items)
+
+
+def test_exact_copies_of_short_items_are_found():
+    items = [b"ab", b"What is the capital?", b"what IS\tthe capital?", b"x" * 63, "где é?".encode()]
+    texts = [b"", b"So: what is  the capital? What is the Capital? " + b"x" * 70, "Ab. Где é? где é?".encode(), b"a", b"b"]
+    found = decontamination.Finder(list(enumerate(items))).find(texts)
+    exact = {(doc, item, start, length) for doc, item, start, length, distance in found if distance == 0}
+    assert exact == {(1, 1, 26, 20), (1, 2, 26, 20), (1, 3, 47, 63), (2, 0, 0, 2), (2, 4, 15, 10)}
