@@ -6,24 +6,29 @@ equal windows have equal names and neighbours mostly share one.  A run of
 neighbours with one name is compared as a whole first: if the same run occurs
 elsewhere, all its windows are repeated.  Only runs whose name occurs in
 different surroundings - at the ends of repeated passages, as a rule - are
-compared window by window.
+compared window by window: their texts meet in one task, or, where very many
+runs share a name, the hashes of their windows are dealt out instead.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.common import saved, utf8
 
 LENGTH, GRAM = 200, 96
 SPAN = LENGTH - GRAM + 1  # grams in a window
+# Runs of one name that one task compares; a name of more is compared by shuffled window hashes.
+TOGETHER = 4096
 BYTES = np.random.Generator(np.random.PCG64(23)).integers(0, 1 << 63, 256, dtype=np.uint64)
 
 
@@ -67,57 +72,142 @@ def runs(text: bytes) -> list[tuple[int, int, int, int, bool]]:
     place = np.sort(np.searchsorted(values, grams[near]) * len(text) + near)
     twice = np.searchsorted(place, number * len(text) + last + SPAN) - np.searchsorted(place, number * len(text) + first) > 1
     content = [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(first.tolist(), (last + LENGTH).tolist())]
-    return list(zip(names[first].view(np.int64).tolist(), np.array(content, np.uint64).view(np.int64).tolist(),
+    # Runs are many, so hashes are kept short: equal names of different grams only cost a comparison, and
+    # contents are only compared within a name.
+    return list(zip((names[first] >> np.uint64(20)).tolist(), [c >> 16 for c in content],
                     first.tolist(), last.tolist(), twice.tolist()))
 
 
+def batch_runs(texts: list[bytes]) -> list[tuple[list[dict], list[int]]]:
+    """For each text, the runs that other batches must be asked about, and the ranges already known to be repeated.
+
+    A run that occurs more than once among ``texts`` is repeated, whatever
+    the rest holds.  So only its first occurrence is passed on, with a count,
+    and very many copies of one text come to a row per batch.
+    """
+    found = [runs(t) for t in texts]
+    counts = Counter(r[:2] for each in found for r in each)
+    out, told = [], set()
+    for each in found:
+        ask, sure = [], []
+        for name, content, lo, hi, twice in each:
+            n = counts[name, content]
+            if n > 1:
+                sure += lo, hi
+            if (name, content) not in told:
+                ask.append({"name": name, "content": content, "lo": lo, "more": hi - lo, "n": n, "twice": twice})
+                if n > 1:
+                    told.add((name, content))
+        out.append((ask, sure))
+    return out
+
+
 def _read(docs: DataFrame, id_column: str, column: str) -> DataFrame:
-    """(id, key, packed, runs): numbered texts, compressed for the joins to come; to be saved, which fixes the numbers."""
-    kind = "packed binary, runs array<struct<name:long,content:long,lo:int,hi:int,twice:boolean>>"
+    """(key, runs, doc: id, packed, sure): numbered texts, compressed for the joins to come; to be saved, which fixes the numbers.
+
+    ``sure`` lists first and last windows of known repeats in turn.
+    """
+    kind = "packed binary, runs array<struct<name:long,content:long,lo:int,more:int,n:int,twice:boolean>>, sure array<int>"
 
     @F.pandas_udf(kind)
     def run(texts: pd.Series) -> pd.DataFrame:
-        pack = zstandard.ZstdCompressor(level=1).compress
-        rows = [(pack(t), runs(t)) for t in map(bytes, texts)]
-        return pd.DataFrame(rows, columns=["packed", "runs"])
+        pack = zstandard.ZstdCompressor(level=3).compress
+        texts = [bytes(t) for t in texts]
+        rows = [(pack(t), ask, sure) for t, (ask, sure) in zip(texts, batch_runs(texts))]
+        return pd.DataFrame(rows, columns=["packed", "runs", "sure"])
 
     return docs.select(F.col(id_column).alias("id"), run(utf8(column)).alias("r")).select(
-        "id", F.monotonically_increasing_id().alias("key"), "r.*")
+        F.monotonically_increasing_id().alias("key"), "r.runs", F.struct("id", "r.packed", "r.sure").alias("doc"))
+
+
+def _texts(read: DataFrame) -> DataFrame:
+    """(key, doc), always selected alike, so that Spark shuffles the texts once for all joins on their key."""
+    return read.select("key", "doc").where("key is not null")
 
 
-def _windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(key, place, hash, open) of every window in the ``wanted`` runs (key, runs of lo, hi, open)."""
-    @F.pandas_udf("array<struct<open:boolean,lo:int,hashes:array<long>>>")
-    def run(packed: pd.Series, ranges: pd.Series) -> pd.Series:
+def _shared_runs(read: DataFrame) -> DataFrame:
+    """(key, lo, hi, name, whole, compare, open, many) of the runs that are repeated or may hold repeated windows.
+
+    ``whole`` runs occur elsewhere as they are.  Where a name has several
+    contents, or a run holds its name's gram twice, one run of each content is
+    to be compared window by window; the windows of ``open`` ones are in doubt.
+    """
+    every = read.select("key", F.explode("runs").alias("r")).select("key", "r.*")
+    by_name, by_content = Window.partitionBy("name"), Window.partitionBy("name", "content")
+    # The shuffle by name serves both windows.
+    named = every.select(
+        "*", F.count("*").over(by_name).alias("rows"), F.max("twice").over(by_name).alias("any_twice"),
+        (F.min("content").over(by_name) != F.max("content").over(by_name)).alias("mixed"),
+    ).where("rows > 1 or any_twice or n > 1")
+    counted = named.select(
+        "*", F.sum("n").over(by_content).alias("times"), F.min(F.struct("key", "lo")).over(by_content).alias("first"))
+    return counted.select(
+        "key", "lo", (F.col("lo") + F.col("more")).alias("hi"), "name",
+        (F.col("times") > 1).alias("whole"), (F.col("times") == 1).alias("open"), (F.col("rows") > TOGETHER).alias("many"),
+        ((F.col("mixed") | F.col("any_twice")) & (F.struct("key", "lo") == F.col("first"))).alias("compare"),
+    ).where("whole or compare")
+
+
+def _run_texts(read: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(key, name, lo, open, text) of every run in ``wanted``."""
+    @F.pandas_udf("array<struct<name:long,lo:int,open:boolean,text:binary>>")
+    def run(docs: pd.DataFrame, ranges: pd.Series) -> pd.Series:
         out = []
-        for data, parts in zip(packed, ranges):
-            text = np.frombuffer(zstandard.ZstdDecompressor().decompress(bytes(data)), np.uint8)
-            out.append([{"open": r["open"], "lo": r["lo"], "hashes": gram_hashes(
-                text[r["lo"]:r["hi"] + LENGTH], LENGTH).view(np.int64)} for r in parts])
+        for data, parts in zip(docs["packed"], ranges):
+            text = zstandard.ZstdDecompressor().decompress(bytes(data))
+            out.append([{"name": r["name"], "lo": r["lo"], "open": r["open"], "text": text[r["lo"]:r["hi"] + LENGTH]} for r in parts])
         return pd.Series(out)
 
-    each = docs.select("key", "packed").join(wanted, "key").select("key", F.explode(run("packed", "wanted")).alias("w"))
-    return each.select("key", "w.open", "w.lo", F.posexplode("w.hashes").alias("i", "hash")).select(
-        "key", (F.col("lo") + F.col("i")).alias("place"), "hash", "open")
-
-
-def repeated_windows(docs: DataFrame) -> DataFrame:
-    """(key, ranges, places): where the repeated windows of each text start, as ranges and as single places."""
-    every = docs.select("key", F.explode("runs").alias("r")).select("key", "r.*")
-    # Most names occur once; only names and counts are shuffled to find that out.
-    shared = every.groupBy("name").agg(F.count("*").alias("n"), F.max("twice").alias("twice")).where("n > 1 or twice")
-    every = saved(every.join(shared.select("name"), "name", "left_semi"), "shared-runs")
-    kinds = saved(every.groupBy("name", "content").agg(
-        F.count("*").alias("n"), F.max("twice").alias("twice"), F.min(F.struct("key", "lo", "hi")).alias("at")), "runs")
-    whole = every.join(kinds.where("n > 1").select("name", "content"), ["name", "content"]).groupBy("key").agg(
-        F.collect_list(F.struct("lo", "hi")).alias("ranges"))
-    mixed = kinds.groupBy("name").agg(F.count("*").alias("kinds"), F.max("twice").alias("any_twice")).where("kinds > 1 or any_twice")
-    wanted = kinds.join(mixed.select("name"), "name").groupBy("at.key").agg(
-        F.collect_list(F.struct("at.lo", "at.hi", (F.col("n") == 1).alias("open"))).alias("wanted"))
-    windows = saved(_windows(docs, wanted), "windows")
-    again = windows.groupBy("hash").agg(F.count("*").alias("n"), F.max("open").alias("open")).where("n > 1 and open").select("hash")
-    places = windows.where("open").join(again, "hash").groupBy("key").agg(F.collect_list("place").alias("places"))
-    return whole.join(places, "key", "full")
+    listed = wanted.groupBy("key").agg(F.collect_list(F.struct("name", "lo", "hi", "open")).alias("wanted"))
+    return _texts(read).join(listed, "key").select("key", F.explode(run("doc", "wanted")).alias("r")).select("key", "r.*")
+
+
+def repeated_in(run_texts: pd.DataFrame) -> pd.DataFrame:
+    """(key, lo, hi): stretches of windows of open runs (key, lo, open, text) that occur more than once in ``run_texts``."""
+    texts = [bytes(t) for t in run_texts["text"]]
+    sizes = np.array([len(t) for t in texts])
+    hashes = gram_hashes(np.frombuffer(b"".join(texts), np.uint8), LENGTH)
+    # Windows that reach into the next text are none.
+    row = np.repeat(np.arange(len(texts)), sizes)[:len(hashes)]
+    place = np.arange(len(hashes)) - (np.cumsum(sizes) - sizes)[row]
+    real = np.flatnonzero(place <= sizes[row] - LENGTH)
+    _, number, times = np.unique(hashes[real], return_inverse=True, return_counts=True)
+    at = real[(times[number] > 1) & run_texts["open"].to_numpy(bool)[row[real]]]
+    # A text's last window and the next text's first are never neighbours, as LENGTH - 1 places lie between them.
+    first = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+    last = np.append(first[1:], len(at))[:len(first)] - 1
+    start = run_texts["lo"].to_numpy()[row[at[first]]]
+    return pd.DataFrame({"key": run_texts["key"].to_numpy()[row[at[first]]], "lo": start + place[at[first]], "hi": start + place[at[last]]})
+
+
+def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``repeated_in`` for rows that come sorted by name, cut only between names."""
+    held = None
+    for batch in batches:
+        held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        done = int(np.searchsorted(held["name"].to_numpy(), held["name"].iloc[-1])) if len(held) else 0
+        if done:
+            yield repeated_in(held[:done])
+            held = held[done:]
+    if held is not None and len(held):
+        yield repeated_in(held)
+
+
+def repeated_windows(read: DataFrame) -> DataFrame:
+    """(key, ranges): the first and last of each stretch of repeated windows, beside those known before."""
+    shared = saved(_shared_runs(read), "shared-runs")
+    together = _run_texts(read, shared.where("compare and not many")).repartition("name").sortWithinPartitions("name")
+    few = together.mapInPandas(_compare, "key long, lo int, hi int")
+
+    @F.pandas_udf("array<long>")
+    def hashes(texts: pd.Series) -> pd.Series:
+        return pd.Series([gram_hashes(np.frombuffer(bytes(t), np.uint8), LENGTH).view(np.int64) for t in texts])
+
+    each = _run_texts(read, shared.where("compare and many")).select("key", "lo", "open", F.posexplode(hashes("text")).alias("i", "hash"))
+    counted = each.withColumn("n", F.count("*").over(Window.partitionBy("hash"))).where("open and n > 1")
+    place = F.col("lo") + F.col("i")
+    found = shared.where("whole").select("key", "lo", "hi").union(few).union(counted.select("key", place, place))
+    return found.groupBy("key").agg(F.collect_list(F.struct("lo", "hi")).alias("ranges"))
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", column: str = "text") -> DataFrame:
@@ -132,22 +222,21 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", column: str = "te
     kind = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 
     @F.pandas_udf(kind)
-    def cut(packed: pd.Series, ranges: pd.Series, places: pd.Series) -> pd.DataFrame:
+    def cut(docs: pd.DataFrame, ranges: pd.Series) -> pd.DataFrame:
         rows = []
-        for data, wide, single in zip(packed, ranges, places):
+        for data, known, more in zip(docs["packed"], docs["sure"], ranges):
             text = np.frombuffer(zstandard.ZstdDecompressor().decompress(bytes(data)), np.uint8)
             change = np.zeros(len(text) + LENGTH + 1, np.int32)
-            for r in wide if wide is not None else ():
+            np.add.at(change, np.asarray(known[::2], int), 1)
+            np.add.at(change, np.asarray(known[1::2], int) + LENGTH, -1)
+            for r in more if more is not None else ():
                 change[r["lo"]] += 1
                 change[r["hi"] + LENGTH] -= 1
-            if single is not None:
-                np.add.at(change, single, 1)
-                np.add.at(change, np.asarray(single) + LENGTH, -1)
             gone = np.cumsum(change)[:len(text)] > 0
             kept = text[~gone].tobytes()
             spans = int(np.count_nonzero(gone & ~np.concatenate([[False], gone[:-1]]))) if len(text) else 0
             rows.append((len(text), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept))
         return pd.DataFrame(rows, columns=[c.split()[0] for c in kind.split(", ")])
 
-    found = read.select("id", "key", "packed").join(repeated_windows(read), "key", "left")
-    return found.select(F.col("id").alias(id_column), cut("packed", "ranges", "places").alias("c")).select(id_column, "c.*")
+    found = _texts(read).join(repeated_windows(read), "key", "left")
+    return found.select(F.col("doc.id").alias(id_column), cut("doc", "ranges").alias("c")).select(id_column, "c.*")
