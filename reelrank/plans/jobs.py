@@ -15,10 +15,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.operators import also_watched as aw
 from reelrank.operators import audience as au
 from reelrank.operators import catalog as cat
 from reelrank.operators import evaluation as ev
 from reelrank.operators import history as hist
+from reelrank.operators import pick_reasons as pr
 from reelrank.operators import ranking_drift as rd
 from reelrank.operators import requests as req
 from reelrank.operators import similar_movies as sim
@@ -294,6 +296,12 @@ def top_catalog_picks(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.top_catalog_picks(*_catalog_inputs(spark, base_dir))
 
 
+def because_you_watched(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's ten best catalog movies with the watched movie that did most to raise them."""
+    history, catalog, prior = _catalog_inputs(spark, base_dir)
+    return pr.because_you_watched(cat.top_catalog_picks(history, catalog, prior), history, catalog)
+
+
 def varied_catalog_picks(spark: SparkSession, base_dir: str, out_dir: str | None = None, first: int = 200) -> DataFrame:
     """(user, rank, pos, movie_id, score, value): ten high-scoring movies per user that differ from each other.
 
@@ -323,6 +331,11 @@ def catalog_similar_movies(spark: SparkSession, base_dir: str) -> DataFrame:
     return sim.catalog_similar_movies(tb.movie_catalog(spark, base_dir))
 
 
+def also_watched_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten movies that each watched movie's viewers most often watched too."""
+    return aw.also_watched_movies(tb.watch_history(spark, base_dir))
+
+
 def weekly_catalog_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
     return wk.weekly_catalog_rankings(*_catalog_inputs(spark, base_dir))
 
