@@ -84,7 +84,10 @@ def test_near_duplicate_groups_and_filter(docs, no_docs):
     assert near_duplicates.drop_near_duplicates(no_docs).count() == 0
 
 
-def test_repeated_bytes_against_brute_force(docs, no_docs):
+@pytest.mark.parametrize("together", [repeated_bytes.TOGETHER, 1])
+def test_repeated_bytes_against_brute_force(docs, no_docs, monkeypatch, together):
+    """Also with names of more than one run compared by shuffled window hashes."""
+    monkeypatch.setattr(repeated_bytes, "TOGETHER", together)
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     seen = Counter(t[i:i + 200] for _, t in rows for i in range(len(t) - 199))
     want = Counter()
@@ -94,8 +97,9 @@ def test_repeated_bytes_against_brute_force(docs, no_docs):
             if seen[t[i:i + 200]] > 1:
                 gone[i:i + 200] = True
         kept = bytes(b for b, g in zip(t, gone) if not g)
-        want[doc, len(t), int(gone.sum()), hashlib.sha256(kept).hexdigest()] += 1
-    got = repeated_bytes.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "kept_sha256").collect()
+        spans = sum(g and not before for g, before in zip(gone, [False, *gone]))
+        want[doc, len(t), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest()] += 1
+    got = repeated_bytes.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256").collect()
     assert Counter(map(tuple, got)) == want
     assert repeated_bytes.remove_repeats(no_docs).count() == 0
 
@@ -106,10 +110,49 @@ def test_repeated_passages(docs, no_docs):
     assert found[4].length > 150 and 3 in found[4].first_ids
     text = _text(random.Random(4), 500).encode()
     late = set((chunks.cuts(b"some more text" + text) - 14).tolist())
-    assert set(chunks.cuts(text)[chunks.cuts(text) > 32].tolist()) <= late
+    assert set(chunks.cuts(text)[chunks.cuts(text) > chunks.BEFORE].tolist()) <= late
     assert chunks.repeated_passages(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("frequent", [0, 1e-3, 1])
+def test_repeated_passages_against_plain_python(docs, monkeypatch, frequent):
+    """With all, some and no repeated chunks taken as frequent."""
+    monkeypatch.setattr(chunks, "FREQUENT", frequent)
+    # Ids here are unique, as the first of equal ids is not defined.
+    rows = sorted({r.doc_id: (r.text or "").encode() for r in docs.collect() if r.doc_id is not None}.items())
+    first, want = {}, {}
+    for doc, text in rows:
+        ends, run = chunks.cuts(text).tolist(), None
+        for a, b in zip([0, *ends], ends):
+            if first.setdefault(text[a:b], (doc, a)) == (doc, a):
+                run = None
+                continue
+            if run is None:
+                run = (doc, a)
+            want[run] = b - a + want.get(run, 0)
+    frame = docs.sparkSession.createDataFrame([(d, t.decode()) for d, t in reversed(rows)], "doc_id bigint, text string")
+    got = {(r.doc_id, r.start): r.length for r in chunks.repeated_passages(frame).collect()}
+    assert got == {place: length for place, length in want.items() if length >= chunks.LEAST_RUN} and got
+
+
+def test_passages_of_fifty_words_hold_enough_whole_chunks():
+    rng = random.Random(12)
+
+    def text(n):
+        return " ".join("".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 8))) for _ in range(n))
+
+    def pieces(data):
+        ends = chunks.cuts(data).tolist()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
+
+    found = 0
+    for _ in range(500):
+        passage = text(51)
+        one, other = (pieces(f"{text(40)} {passage} {text(40)}".encode()) for _ in range(2))
+        found += sum(map(len, set(one) & set(other))) >= chunks.LEAST_RUN
+    assert found >= 495
+
+
 def test_quality_counts_against_plain_python(docs, no_docs):
     def counts(text):
         words = re.findall("[^\x20\x09-\x0d]+", text or "")
