@@ -25,6 +25,7 @@ from reelrank.operators import ranking_drift as rd
 from reelrank.operators import requests as req
 from reelrank.operators import similar_movies as sim
 from reelrank.operators import store as st
+from reelrank.operators import taste_model as tm
 from reelrank.operators import varied_picks as vp
 from reelrank.operators import weekly as wk
 from reelrank.operators.versioned_store import VersionedStore
@@ -336,6 +337,14 @@ def also_watched_movies(spark: SparkSession, base_dir: str) -> DataFrame:
     return aw.also_watched_movies(tb.watch_history(spark, base_dir))
 
 
+def taste_model_picks(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ten unseen catalog movies per user, by tastes learned from who watched what."""
+    catalog = tb.movie_catalog(spark, base_dir)
+    path = _sub(_out(spark, "taste_model_picks", out_dir), "viewers")
+    tm.viewers(tb.watch_history(spark, base_dir), catalog).write.parquet(path)
+    return tm.taste_model_picks(spark.read.schema(tm.VIEWERS).parquet(path), catalog)
+
+
 def weekly_catalog_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
     return wk.weekly_catalog_rankings(*_catalog_inputs(spark, base_dir))
 
