@@ -19,6 +19,7 @@ from reelrank.sources import request_lines as rl
 from reelrank.operators import requests as req
 from reelrank.streaming import profiles as sp
 from reelrank.streaming import requests as sr
+from reelrank.streaming.common import read_batches, write_batch
 from tests.compare import assert_same_rows
 
 T0 = dt.datetime(2026, 1, 5, 12, 0)
@@ -202,6 +203,21 @@ def test_older_seq_in_a_later_batch_does_not_win(spark, tables, scratch):
     assert got["user:u5:recommendations"] == ("late", 20)
 
 
+def test_rows_of_one_batch_are_not_gathered_in_one_task(spark, scratch):
+    log = os.path.join(scratch, "log")
+    write_batch(spark.range(0, 4000, 1, 8), log, 0)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.files.openCostInBytes": "64m"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        parts = read_batches(spark, log, "id BIGINT").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(r["count"] for r in parts) == 4000 and max(r["count"] for r in parts) <= 1000
+
+
 def test_compaction_changes_no_profile(spark, tables, scratch):
     out = os.path.join(scratch, "out")
     _feed_history(spark, tables, [(0, 20), (20, 20)])
