@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.columns import SCORE_SCALE, order_key
+from reelrank.functions.columns import SCORE_SCALE
 from reelrank.operators import history as hist
-from reelrank.operators.catalog_scores import scores
+from reelrank.operators.catalog_scores import ranked_scores, scores
 
 INCOMPLETE_CANDIDATE = "incomplete_candidate"
 
@@ -55,12 +55,7 @@ def rank_catalog(credits: DataFrame, catalog: DataFrame, top_n: int | None = Non
     ``top_n`` only ranks 1..top_n are returned.
     """
     kept = kept_catalog(catalog)
-    scored = scores(credits, kept, top_n, scale)
-    w = Window.partitionBy("user", "step").orderBy(order_key(F.col("score"), scale), "pos")
-    ranked = scored.withColumn("rank", F.row_number().over(w).cast("int"))
-    if top_n is not None:
-        ranked = ranked.filter(F.col("rank") <= top_n)
-    return ranked.join(kept.select("pos", F.col("id").alias("movie_id")), "pos").select(
+    return ranked_scores(credits, kept, top_n, scale).join(kept.select("pos", F.col("id").alias("movie_id")), "pos").select(
         "user", "step", "pos", "movie_id", "score", "rank")
 
 

@@ -7,32 +7,36 @@ profiles' rows are dealt to tasks by user, a small exchange, and each task adds
 them up for one block of the catalog, which has a bounded number of movies.
 A catalog of more blocks is scored block by block, and no task or row ever
 holds all of it.
+
+While a catalog fits one block, a task has all scores of a user at hand, so
+ranking and picking happen there too and only their results leave it.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.columns import SCORE_SCALE, attribute_list
+from reelrank.functions.columns import SCORE_SCALE, attribute_list, order_key
 
 # Functions that run in Python workers travel with their code, so executors need not have this library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_MOVIES = 4096
+BLOCK_MOVIES = 16_384
 # Rows of one result batch, about.
 OUT_ROWS = 50_000
 SCORES = "user string, step int, pos bigint, score double"
+RANKED = f"{SCORES}, rank int"
 
 
-class _Block:
+class Block:
     """Some movies by position, and for each of their attributes where it occurs."""
 
     def __init__(self, movies: pa.Table):
@@ -45,6 +49,21 @@ class _Block:
         by_code = np.argsort(code, kind="stable")
         self.movie = np.repeat(np.arange(len(order)), pc.list_value_length(attributes).to_numpy())[by_code]
         self.start = np.searchsorted(code[by_code], np.arange(len(self.attributes) + 1))
+        # (movie, attribute) once each, '' being no attribute, by movie and by attribute.
+        owner = np.repeat(np.arange(len(order)), pc.list_value_length(attributes).to_numpy())
+        named = pc.not_equal(self.attributes, "").to_numpy(zero_copy_only=False)[code]
+        self.by_movie = np.unique(np.stack([owner[named], code[named]]), axis=1)
+        self.by_attribute = self.by_movie[:, np.argsort(self.by_movie[1], kind="stable")]
+        self.movie_start = np.searchsorted(self.by_movie[0], np.arange(len(order) + 1))
+        self.attribute_start = np.searchsorted(self.by_attribute[1], np.arange(len(self.attributes) + 1))
+
+    def alike(self, movie: int) -> np.ndarray:
+        """For every movie, the attributes it shares with one, as a share of those that either has."""
+        size = np.diff(self.movie_start)
+        mine = self.by_movie[1, self.movie_start[movie]:self.movie_start[movie + 1]]
+        sharing = [self.by_attribute[0, self.attribute_start[a]:self.attribute_start[a + 1]] for a in mine]
+        shared = np.bincount(np.concatenate(sharing), minlength=len(size))
+        return shared / (size + size[movie] - shared)
 
     def scores(self, attribute: np.ndarray, weight: np.ndarray, step: np.ndarray, n_steps: int) -> np.ndarray:
         """(step, movie) scores, each step adding to the ones before it."""
@@ -64,10 +83,8 @@ def rounded(scores: np.ndarray, scale: int) -> np.ndarray:
 def _best(scores: np.ndarray, n: int, scale: int) -> np.ndarray:
     """Places of the n greatest rounded scores, the first of equals."""
     key = -rounded(scores, scale)
-    if n < len(key):
-        within = np.flatnonzero(key <= np.partition(key, n - 1)[n - 1])
-        return within[np.argsort(key[within], kind="stable")[:n]]
-    return np.arange(len(key))
+    within = np.flatnonzero(key <= np.partition(key, n - 1)[n - 1]) if n < len(key) else np.arange(len(key))
+    return within[np.argsort(key[within], kind="stable")[:n]]
 
 
 def _users(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -91,41 +108,77 @@ def _users(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def scores(credits: DataFrame, catalog: DataFrame, top_n: int | None = None, scale: int = SCORE_SCALE) -> DataFrame:
-    """(user, step, pos, score): the score of every movie for every user and step.
+# Given a block and a profile's scores of its movies: places of those to return, and further columns for them.
+Choice = Callable[[Block, np.ndarray], tuple[np.ndarray, ...]]
+
+
+def n_blocks(catalog: DataFrame) -> int:
+    """Into how many blocks a catalog is cut."""
+    return max(1, -(-catalog.count() // BLOCK_MOVIES))
+
+
+def chosen(credits: DataFrame, catalog: DataFrame, blocks: int, choose: Choice, schema: str) -> DataFrame:
+    """(user, step, pos, score, ...): what ``choose`` takes of each block of movies for every user and step.
 
     ``credits`` (user, step, attribute, weight) credit a profile from their
     step on; a NULL step credits it from the start, but makes no scores of its
-    own.  ``catalog`` holds usable movies.  With ``top_n``, only a block's
-    ``top_n`` best movies are returned, by score rounded to ``scale`` places
-    and then position.
+    own.  ``catalog`` holds usable movies.  ``schema`` names the columns.
     """
     spark = credits.sparkSession
     n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     summed = credits.groupBy("user", "step", "attribute").agg(F.sum("weight").alias("weight"))
     dealt = summed.repartition(n_partitions, "user").sortWithinPartitions("user", "step")
     movies = catalog.select("pos", attribute_list(F.col("genre"), F.col("protagonist"), F.col("director")).alias("attributes"))
-    n_blocks = max(1, -(-movies.count() // BLOCK_MOVIES))
     out = None
-    for i in range(n_blocks):
-        block = movies.filter(F.pmod(F.xxhash64("pos"), F.lit(n_blocks)) == i).toArrow()
+    for i in range(blocks):
+        block = movies.filter(F.pmod(F.xxhash64("pos"), F.lit(blocks)) == i).toArrow()
         if block.num_rows:
-            scored = dealt.mapInArrow(_scorer(_Block(block), top_n, scale), SCORES)
+            scored = dealt.mapInArrow(_scorer(Block(block), choose, schema), schema)
             out = scored if out is None else out.unionByName(scored)
-    return out if out is not None else spark.createDataFrame([], SCORES)
+    return out if out is not None else spark.createDataFrame([], schema)
+
+
+def scores(credits: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(user, step, pos, score): the score of every movie for every user and step."""
+    return chosen(credits, catalog, n_blocks(catalog), lambda block, row: (np.arange(len(row)),), SCORES)
+
+
+def ranked_scores(credits: DataFrame, catalog: DataFrame, top_n: int | None = None, scale: int = SCORE_SCALE) -> DataFrame:
+    """(user, step, pos, score, rank): movies ranked for every user and step, the ``top_n`` best if given.
+
+    Order is by score rounded to ``scale`` places, then position.  Only the
+    results of a catalog of several blocks are ranked anew, across blocks.
+    """
+    blocks = n_blocks(catalog)
+
+    def best(block: Block, row: np.ndarray) -> tuple[np.ndarray, ...]:
+        places = _best(row, len(row) if top_n is None else top_n, scale)
+        return places, np.arange(1, len(places) + 1, dtype=np.int32)
+
+    ranked = chosen(credits, catalog, blocks, best, RANKED)
+    if blocks > 1:
+        w = Window.partitionBy("user", "step").orderBy(order_key(F.col("score"), scale), "pos")
+        ranked = ranked.withColumn("rank", F.row_number().over(w).cast("int"))
+        if top_n is not None:
+            ranked = ranked.filter(F.col("rank") <= top_n)
+    return ranked
+
 
+def _scorer(block: Block, choose: Choice, schema: str):
+    columns = [column.split()[0] for column in schema.split(", ")]
 
-def _scorer(block: _Block, top_n: int | None, scale: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, steps, places, values, sizes = [], [], [], [], []
+        names, steps, found, sizes = [], [], [], []
 
         def result() -> pa.RecordBatch:
             user = pa.array(names, pa.string()).take(pa.array(np.repeat(np.arange(len(names)), sizes)))
-            columns = [user, np.repeat(np.array(steps, np.int32), sizes), block.pos[np.concatenate(places)], np.concatenate(values)]
-            for held in (names, steps, places, values, sizes):
+            places, *rest = (np.concatenate(parts) for parts in zip(*found))
+            data = [user, np.repeat(np.array(steps, np.int32), sizes), block.pos[places], *rest]
+            for held in (names, steps, found, sizes):
                 held.clear()
-            return pa.record_batch(columns, ["user", "step", "pos", "score"])
+            return pa.record_batch(data, columns)
 
+        n_rows = 0
         for table in _users(batches):
             users = table["user"].combine_chunks()
             attribute = pc.index_in(table["attribute"], block.attributes).fill_null(-1).to_numpy()
@@ -136,18 +189,18 @@ def _scorer(block: _Block, top_n: int | None, scale: int):
             for a, b in zip([0, *bounds], [*bounds, len(users)]):
                 known, at = np.unique(step[a:b], return_inverse=True)
                 mine = attribute[a:b] >= 0
-                found = block.scores(attribute[a:b][mine], weight[a:b][mine], at[mine], len(known))
-                for label, row in zip(known.tolist(), found):
+                for label, row in zip(known.tolist(), block.scores(attribute[a:b][mine], weight[a:b][mine], at[mine], len(known))):
                     if label == -(1 << 40):
                         continue
-                    best = _best(row, top_n, scale) if top_n is not None else np.arange(len(row))
+                    places, *rest = choose(block, row)
                     names.append(users[int(a)].as_py())
                     steps.append(label)
-                    places.append(best)
-                    values.append(row[best])
-                    sizes.append(len(best))
-                if sum(sizes) >= OUT_ROWS:
+                    found.append((places, row[places], *rest))
+                    sizes.append(len(places))
+                    n_rows += len(places)
+                if n_rows >= OUT_ROWS:
                     yield result()
+                    n_rows = 0
         if names:
             yield result()
 

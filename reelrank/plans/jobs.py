@@ -28,6 +28,7 @@ from reelrank.operators import store as st
 from reelrank.operators import taste_model as tm
 from reelrank.operators import varied_picks as vp
 from reelrank.operators import weekly as wk
+from reelrank.operators.catalog_scores import n_blocks
 from reelrank.operators.versioned_store import VersionedStore
 from reelrank.session import new_work_dir
 from reelrank.sources import request_lines as rl
@@ -306,11 +307,14 @@ def because_you_watched(spark: SparkSession, base_dir: str) -> DataFrame:
 def varied_catalog_picks(spark: SparkSession, base_dir: str, out_dir: str | None = None, first: int = 200) -> DataFrame:
     """(user, rank, pos, movie_id, score, value): ten high-scoring movies per user that differ from each other.
 
-    Picks are first made among each user's ``first`` best movies and written;
-    users whose picks that does not settle are picked for anew, among all.
+    From a catalog too great to be scored in one go, picks are first made
+    among each user's ``first`` best movies and written; users whose picks
+    that does not settle are picked for anew, among all.
     """
     history, catalog, prior = _catalog_inputs(spark, base_dir)
     credits = cat.catalog_credits(history, prior)
+    if n_blocks(cat.kept_catalog(catalog)) == 1:
+        return vp.varied_picks_in_place(credits, catalog)
     path = _sub(_out(spark, "varied_catalog_picks", out_dir), "first")
     vp.varied_picks(cat.rank_catalog(credits, catalog, first), catalog, cut=first).write.parquet(path)
     picks = spark.read.schema(vp.PICKS).parquet(path)

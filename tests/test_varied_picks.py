@@ -5,6 +5,7 @@ from collections import defaultdict
 import pytest
 
 from reelrank.operators import catalog as cat
+from reelrank.operators import catalog_scores as cs
 from reelrank.plans import jobs
 from reelrank.sources import tables as tb
 
@@ -31,9 +32,16 @@ def greedy(spark, data_root):
 
 
 @pytest.mark.parametrize("first", [12, 200])
-def test_equals_a_greedy_loop(spark, data_root, greedy, first):
+@pytest.mark.parametrize("block_movies", [cs.BLOCK_MOVIES, 700])
+def test_equals_a_greedy_loop(spark, data_root, greedy, first, block_movies, monkeypatch):
+    monkeypatch.setattr(cs, "BLOCK_MOVIES", block_movies)
     rows = jobs.varied_catalog_picks(spark, f"{data_root}/sf0.001", first=first).collect()
     assert len(rows) == len(greedy)
     for r in rows:
         pos, score, value = greedy[r.user, r.rank]
         assert r.pos == pos and r.score == pytest.approx(score) and r.value == pytest.approx(value, abs=1e-6)
+
+
+def test_only_picks_leave_the_scoring_tasks(spark, data_root):
+    plan = jobs.varied_catalog_picks(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan and "FlatMapGroupsInArrow" not in plan and "Window" not in plan
