@@ -32,3 +32,15 @@ def test_reasons(spark):
     # "picked" raises "other" by 10 for Q as lead and director of each: 4 x 10.
     assert got == {("u", 1): ("a", 4.0), ("u", 2): ("picked", 40.0), ("u", 3): (None, None), ("", 1): ("c", 2.0),
                    ("prior only", 1): (None, None)}
+
+
+def test_nothing_moves_after_picks_meet_viewing(spark):
+    history, catalog = spark.createDataFrame([], HISTORY), spark.createDataFrame([], CATALOG)
+    picks = spark.createDataFrame([], "user string, rank int, pos bigint, movie_id string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = because_you_watched(picks, history, catalog)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Exchange" not in plan[:plan.index("SortMergeJoin")]
