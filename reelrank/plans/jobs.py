@@ -290,7 +290,7 @@ def recommend_catalog(spark: SparkSession, base_dir: str, out_dir: str | None =
     history, catalog, prior = _catalog_inputs(spark, base_dir)
     hist.history_quarantine(history).write.parquet(_sub(root, "history_quarantine"))
     cat.catalog_quarantine(catalog).write.parquet(_sub(root, "catalog_quarantine"))
-    cat.recommend_catalog(history, catalog, prior).write.parquet(_sub(root, "ranked"))
+    cat.recommend_catalog(history, catalog, prior).write.option("compression", "zstd").parquet(_sub(root, "ranked"))
     return spark.read.parquet(_sub(root, "ranked"))
 
 

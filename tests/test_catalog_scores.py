@@ -48,3 +48,10 @@ def test_rows_are_cut_between_users_only(size):
     assert [n for t in tables for n in t["n"].to_pylist()] == list(range(len(users)))
     seen = [set(t["user"].to_pylist()) for t in tables]
     assert sum(map(len, seen)) == len(set(users))
+
+
+def test_a_small_catalog_is_ranked_without_moving_its_scores(spark):
+    credits = spark.createDataFrame([("u", 0, "a", 1.0)], CREDITS)
+    movies = spark.createDataFrame([(0, "m", None, None, ["a"], "p", "d")], SCHEMA)
+    plan = cat.rank_catalog(credits, movies)._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan and "Window" not in plan
