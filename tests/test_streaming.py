@@ -250,3 +250,14 @@ def test_logs_compacted_at_every_batch_give_the_same_store(spark, tables, scratc
     want = jobs.batch_request_ranking(spark, tables, os.path.join(scratch, "batch"))
     cols = ["key", "value", "seq", "request_id"]
     assert_same_rows(got.select(*cols).collect(), want.select(*cols).collect())
+
+
+@pytest.mark.parametrize("job, checkpoint", [
+    (streams.stream_unique_affinity, "checkpoint-events"),
+])
+def test_no_batch_takes_a_whole_backlog(spark, tables, scratch, monkeypatch, job, checkpoint):
+    monkeypatch.setattr("reelrank.sources.tables.BATCH_BYTES", 1)
+    out = os.path.join(scratch, "out")
+    _feed_history(spark, tables, [(0, 20), (20, 20)])
+    job(spark, tables, out)
+    assert sum(f.isdigit() for f in os.listdir(os.path.join(out, checkpoint, "offsets"))) == 2
