@@ -254,6 +254,7 @@ def test_logs_compacted_at_every_batch_give_the_same_store(spark, tables, scratc
 
 @pytest.mark.parametrize("job, checkpoint", [
     (streams.stream_unique_affinity, "checkpoint-events"),
+    (streams.viewing_sessions, "checkpoint-events"),
 ])
 def test_no_batch_takes_a_whole_backlog(spark, tables, scratch, monkeypatch, job, checkpoint):
     monkeypatch.setattr("reelrank.sources.tables.BATCH_BYTES", 1)
