@@ -252,9 +252,20 @@ def test_logs_compacted_at_every_batch_give_the_same_store(spark, tables, scratc
     assert_same_rows(got.select(*cols).collect(), want.select(*cols).collect())
 
 
+def test_a_long_backlog_is_caught_up_on_in_several_batches(spark, tables, scratch, monkeypatch):
+    monkeypatch.setattr("reelrank.sources.tables.BATCH_BYTES", 1)
+    out = os.path.join(scratch, "out")
+    _feed_history(spark, tables, [(0, 20), (20, 20), (40, 25)])
+    got = streams.stream_affinity(spark, tables, out)
+    want = hist.user_profiles(spark.read.parquet(os.path.join(tables, "watch_history.parquet")))
+    assert sorted(f for f in os.listdir(f"{out}/profiles") if f.startswith("batch_id=")) == [f"batch_id={i}" for i in range(3)]
+    assert_same_rows(got.collect(), want.collect())
+
+
 @pytest.mark.parametrize("job, checkpoint", [
     (streams.stream_unique_affinity, "checkpoint-events"),
     (streams.viewing_sessions, "checkpoint-events"),
+    (streams.stream_affinity, "checkpoint"),
 ])
 def test_no_batch_takes_a_whole_backlog(spark, tables, scratch, monkeypatch, job, checkpoint):
     monkeypatch.setattr("reelrank.sources.tables.BATCH_BYTES", 1)
