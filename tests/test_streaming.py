@@ -267,6 +267,7 @@ def test_a_long_backlog_is_caught_up_on_in_several_batches(spark, tables, scratc
     (streams.viewing_sessions, "checkpoint-events"),
     (streams.stream_affinity, "checkpoint"),
     (streams.stream_catalog_rankings, "checkpoint"),
+    (streams.stream_profile_compaction, "checkpoint"),
 ])
 def test_no_batch_takes_a_whole_backlog(spark, tables, scratch, monkeypatch, job, checkpoint):
     monkeypatch.setattr("reelrank.sources.tables.BATCH_BYTES", 1)
