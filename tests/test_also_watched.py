@@ -6,7 +6,7 @@ from itertools import permutations
 
 import pytest
 
-from reelrank.operators.also_watched import also_watched_movies
+from reelrank.operators.also_watched import also_watched_movies, block_lists
 
 SCHEMA = "user string, movie_id string, watching_time float"
 
@@ -43,3 +43,11 @@ def test_equals_every_pair(spark, table_movies):
 
 def test_nobody_watched(spark):
     assert also_watched_movies(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_rare_movies_do_not_multiply_the_lists_of_others(spark):
+    popular = [(f"u{i}", f"m{j}") for i in range(50) for j in range(4)]
+    rare = [(f"r{i}", f"rare{i}-{j}") for i in range(40) for j in range(2)]
+    lists = block_lists(spark.createDataFrame(popular + rare, "user string, movie_id string"), table_movies=8).collect()
+    assert sum(r.a == r.b == 0 for r in lists) == 50
+    assert sum(len(r.movies) + len(r.others) for r in lists) <= len(popular) + len(rare)
