@@ -21,23 +21,26 @@ def rankings_in_force(history: DataFrame, store_log: DataFrame) -> DataFrame:
 
     That is, of the writes of the user's key up to the event, the one with the
     greatest (seq, request_id).  Events and writes are put in time order within
-    each key and day, and each day starts from the best write of the days
+    each key and day, and each day starts with the best write of the days
     before it, so a busy user's events are spread over the days.
     """
     writes = store_log.select("key", F.col("written_at").alias("at"), F.struct("seq", "request_id").alias("write"))
     events = history.filter(F.col("watched_at").isNotNull()).select(
-        store_key(F.col("user")).alias("key"), F.col("watched_at").alias("at"), "event_id", "movie_id").distinct()
-    day = F.floor(F.unix_micros("at") / F.lit(_DAY_MICROS))
-    rows = writes.unionByName(events, allowMissingColumns=True).withColumn("day", day)
+        store_key(F.col("user")).alias("key"), F.col("watched_at").alias("at"), "event_id", "movie_id")
+    day = F.floor(F.unix_micros("at") / F.lit(_DAY_MICROS)).alias("day")
+    # Only days that have events or writes need a write to start with; events are reduced to their days first.
+    active = events.select("key", day).distinct().unionByName(writes.select("key", day, "write"), allowMissingColumns=True)
     earlier_days = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = rows.groupBy("key", "day").agg(F.max("write").alias("write")).select(
-        "key", "day", F.max("write").over(earlier_days).alias("before"))
+    carried = active.groupBy("key", "day").agg(F.max("write").alias("write")).select(
+        "key", "day", F.max("write").over(earlier_days).alias("write")).filter(F.col("write").isNotNull())
+    starts = carried.select("key", F.timestamp_micros(F.col("day") * _DAY_MICROS).alias("at"), "write", "day")
+    rows = writes.unionByName(events, allowMissingColumns=True).select("*", day).unionByName(starts, allowMissingColumns=True)
     # A write at the very moment of an event is already in force.
     so_far = Window.partitionBy("key", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    current = F.greatest("before", F.max("write").over(so_far))
-    found = rows.join(days, ["key", "day"]).withColumn("current", current)
+    found = rows.withColumn("current", F.max("write").over(so_far))
+    # Copies of an event find the same write, so they need not be told apart before.
     return found.filter(F.col("event_id").isNotNull() & F.col("current").isNotNull()).select(
-        "event_id", "movie_id", "key", "current.seq", "current.request_id")
+        "event_id", "movie_id", "key", "current.seq", "current.request_id").distinct()
 
 
 def viewing_attribution(history: DataFrame, store_log: DataFrame) -> DataFrame:

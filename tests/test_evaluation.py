@@ -45,6 +45,13 @@ def test_events_find_the_ranking_in_force(spark):
     assert_same_rows(got, list(want.values()))
 
 
+def test_events_are_not_joined_to_find_their_ranking(spark, capsys):
+    _, history = _history(spark, random.Random(3), 20)
+    ev.rankings_in_force(history, spark.createDataFrame([], schemas.STORE_LOG)).explain("extended")
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "Join" not in plan
+
+
 def test_backtest_counts_watched_picks(spark):
     _, history = _history(spark, random.Random(5), 120)
     movies = [(0, "m0", None, None, ["A"], "p", "x"), (1, "m1", None, None, ["B"], "y", "x"), (2, "m2", None, None, ["C"], "p", "d"),
