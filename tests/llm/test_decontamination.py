@@ -29,3 +29,21 @@ def test_exact_copies_of_short_items_are_found():
     found = decontamination.Finder(list(enumerate(items))).find(texts)
     exact = {(doc, item, start, length) for doc, item, start, length, distance in found if distance == 0}
     assert exact == {(1, 1, 26, 20), (1, 2, 26, 20), (1, 3, 47, 63), (2, 0, 0, 2), (2, 4, 15, 10)}
+
+
+def test_only_texts_that_cannot_hold_an_item_are_ruled_out_early():
+    rng = random.Random(3)
+    near = 0
+    for _ in range(300):
+        item = bytes(rng.choices(b"abcdefgh ", k=rng.randint(1, 90)))
+        copy = bytearray(item)
+        for _ in range(rng.randint(0, len(item) // 4)):
+            at = rng.randrange(len(copy) + 1)
+            copy[at:at + rng.randint(0, 1)] = bytes(rng.choices(b"abcdefgh ", k=rng.randint(0, 1)))
+        text = bytes(rng.choices(b"xyz", k=20)) + copy + bytes(rng.choices(b"xyz", k=20))
+        edits = int(decontamination.MAX_EDITS * len(item))
+        if decontamination.edit_distance(item, text)[0] <= edits:
+            near += 1
+            assert decontamination.may_be_near(item, text, edits)
+    assert near > 100
+    assert not decontamination.may_be_near(b"what is the capital of france", b"a text about something else altogether", 5)
