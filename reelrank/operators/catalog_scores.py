@@ -72,7 +72,8 @@ class Block:
         at = np.repeat(self.start[attribute] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
         cells = np.repeat(step * len(self.pos), sizes) + self.movie[at]
         gains = np.bincount(cells, np.repeat(weight, sizes), n_steps * len(self.pos))
-        return np.cumsum(gains.reshape(n_steps, -1), axis=0)
+        # Without any gain the counts are whole numbers.
+        return np.cumsum(gains.reshape(n_steps, -1), axis=0, dtype=np.float64)
 
 
 def rounded(scores: np.ndarray, scale: int) -> np.ndarray:

@@ -55,3 +55,9 @@ def test_a_small_catalog_is_ranked_without_moving_its_scores(spark):
     movies = spark.createDataFrame([(0, "m", None, None, ["a"], "p", "d")], SCHEMA)
     plan = cat.rank_catalog(credits, movies)._jdf.queryExecution().optimizedPlan().toString()
     assert "MapInArrow" in plan and "Window" not in plan
+
+
+def test_users_without_any_known_attribute_score_zero(spark):
+    credits = spark.createDataFrame([("u", 0, "other", 1.0)], CREDITS)
+    movies = spark.createDataFrame([(0, "m", None, None, ["a"], "p", "d")], SCHEMA)
+    assert [tuple(r) for r in cat.rank_catalog(credits, movies).collect()] == [("u", 0, 0, "m", 0.0, 1)]
